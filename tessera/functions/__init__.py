@@ -3,7 +3,9 @@
 from tessera.functions.columns import (
     MONEY,
     exact_sum,
+    hour_text,
     is_finite,
+    month_text,
     normalised_label,
     parse_number_text,
     parse_plain_decimal,
@@ -15,7 +17,9 @@ from tessera.functions.columns import (
 __all__ = [
     "MONEY",
     "exact_sum",
+    "hour_text",
     "is_finite",
+    "month_text",
     "normalised_label",
     "parse_number_text",
     "parse_plain_decimal",

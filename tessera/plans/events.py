@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import exact_sum, is_finite
+from tessera.functions import exact_sum, is_finite, month_text
 from tessera.functions.columns import MONEY
 from tessera.operators.aggregate import (
     duplicate_count,
@@ -395,7 +395,7 @@ def user_monthly_net_change(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("event_type").isin("purchase", "refund")
     )
     signed = F.when(F.col("event_type") == "purchase", F.col("amount")).otherwise(-F.col("amount"))
-    monthly = silver.groupBy("user_id", F.date_format("event_ts", "yyyy-MM").alias("month")).agg(
+    monthly = silver.groupBy("user_id", month_text("event_ts").alias("month")).agg(
         exact_sum(signed).alias("net_spend")
     )
     return period_change(monthly, "user_id", "month", "net_spend", "prev_net_spend", "change")
