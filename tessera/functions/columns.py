@@ -18,8 +18,8 @@ from pyspark.sql.types import DecimalType
 PLAIN_DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # Text a double cast reads: a plain decimal, or the special values NaN and (signed) Infinity.
 NUMBER_TEXT_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN|[+-]?Infinity)\s*$"
-# Timestamp text in the canonical layout, with zero-padded fields.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Timestamp text in the canonical layout: zero-padded fields, hour 00-23, minute and second 00-59.
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Money is summed as an exact decimal and only then turned into a double, so a total does not
@@ -50,14 +50,28 @@ def parse_strict_timestamp(c: str | Column, fmt: str = TIMESTAMP_FORMAT) -> Colu
     """Text to ``timestamp_ntz`` read strictly as ``fmt`` with a real calendar date.
 
     ISO ``T`` forms, dates alone, unpadded fields, trailing text and impossible dates such as
-    February 30 give null. The validity test runs first, so the ANSI parser only ever sees
-    text it accepts; the result keeps the wall-clock value, independent of the session zone.
+    February 30 give null. The result keeps the wall-clock value, independent of the session
+    zone.
+
+    For the canonical ``yyyy-MM-dd HH:mm:ss`` layout the text is checked by one regular
+    expression (digits and field ranges) and the value is assembled from its fixed-position
+    fields; ``try_make_timestamp_ntz`` rejects impossible dates. That is one pass per row
+    instead of two formatter parses. Other layouts are validated with the formatter first, so
+    the ANSI parser only ever sees text it accepts.
     """
     c = _col(c)
+    if fmt == TIMESTAMP_FORMAT:
+
+        def field(pos: int, length: int) -> Column:
+            return F.substring(c, pos, length).cast("int")
+
+        year = field(1, 4)
+        value = F.try_make_timestamp_ntz(
+            year, field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2)
+        )
+        return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN) & (year >= 1), value)
     fmt_lit = F.lit(fmt)
     valid = F.try_to_timestamp(c, fmt_lit).isNotNull()
-    if fmt == TIMESTAMP_FORMAT:
-        valid = c.rlike(TIMESTAMP_TEXT_PATTERN) & valid
     return F.when(valid, F.to_timestamp_ntz(c, fmt_lit))
 
 

@@ -88,12 +88,14 @@ def salted_sum(
     )
 
 
-def duplicate_count(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """One row, ``duplicate_rows``: rows minus distinct keys (all-null keys count as one key)."""
-    per_key = df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
-    )
+def duplicate_count(df: DataFrame, keys: str | Sequence[str], where: Column | None = None) -> DataFrame:
+    """One row, ``duplicate_rows``: rows minus distinct keys among them (all-null keys count as
+    one key). ``where`` restricts the rows counted; it is applied inside the per-key count, so
+    an expensive condition is evaluated once per row rather than pushed into the scan twice."""
+    counted = F.count_if(where) if where is not None else F.count(F.lit(1))
+    per_key = df.groupBy(*_keys(keys)).agg(counted.alias("_n"))
+    extra = F.when(F.col("_n") > 1, F.col("_n") - 1)
+    return per_key.agg(F.coalesce(F.sum(extra), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -120,6 +120,10 @@ def clean(checked: DataFrame, at: _dt.datetime | None = None, key: str = "event_
     smallest event time, user_id, event_type and product (text, nulls first). It is picked by
     a ``min`` over an ordered struct, a plain aggregate that Spark combines inside each map
     task before the shuffle.
+
+    Validity is applied inside the aggregate (invalid rows contribute nothing; keys with no
+    valid row are dropped afterwards) rather than as a filter in front of it: a filter would be
+    pushed below the parsing projection and make every valid row be parsed twice.
     """
     at = at or _dt.datetime.now()
     ordered = F.struct(
@@ -129,7 +133,12 @@ def clean(checked: DataFrame, at: _dt.datetime | None = None, key: str = "event_
         F.col("event_type"),
         F.col("product"),
     )
-    best = valid_rows(checked).groupBy(key).agg(F.min(ordered).alias("_best"))
+    valid = F.col("rejection_reason").isNull()
+    best = (
+        checked.groupBy(key)
+        .agg(F.min(F.when(valid, ordered)).alias("_best"))
+        .filter(F.col("_best").isNotNull())
+    )
     return best.select(
         F.col(key),
         F.col("_best.user_id").alias("user_id"),

@@ -33,7 +33,6 @@ from tessera.operators.quality import (
     product_performance as product_gold,
     quarantine,
     require_min_rows,
-    valid_rows,
     with_reason,
     with_typed,
 )
@@ -63,7 +62,14 @@ def checked_events(raw: DataFrame) -> DataFrame:
 
 
 def silver_from_raw(raw: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
-    return clean(checked_events(raw), at or run_timestamp())
+    """Silver from raw rows: distribute by event id, then parse, validate and keep one row.
+
+    Distributing the raw rows first puts parsing after the shuffle, so it runs in parallel
+    however the input files are laid out, and the per-id aggregate reuses that partitioning
+    (one exchange in total). Duplicates are rare, so combining before the shuffle would not
+    make it smaller.
+    """
+    return clean(checked_events(raw.repartition("event_id")), at or run_timestamp())
 
 
 def enriched_events(silver: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:
@@ -112,19 +118,25 @@ FROM typed
 
 
 def event_type_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and event type: rows, rows with a finite amount, and their total and mean."""
-    typed = with_typed(raw_events(spark, data_dir)).filter(F.col("event_time").isNotNull())
+    """Per day and event type: rows, rows with a finite amount, and their total and mean.
+
+    Rows with an unreadable time fall into a null day, which is dropped after aggregating
+    (a filter before it would be pushed under the parsing and parse every row twice).
+    """
+    typed = with_typed(raw_events(spark, data_dir))
     finite = F.when(is_finite("amount_value"), F.col("amount_value"))
-    return (
+    daily = (
         typed.withColumn("_finite", finite)
         .groupBy(F.to_date("event_time").alias("day"), "event_type")
         .agg(
+            F.count("event_time").alias("_dated"),
             F.count(F.lit(1)).alias("row_count"),
             F.count("_finite").alias("amount_count"),
             exact_sum("_finite").alias("total_amount"),
             (exact_sum("_finite") / F.count("_finite")).alias("avg_amount"),
         )
     )
+    return daily.filter(F.col("_dated") > 0).drop("_dated")
 
 
 EVENT_TYPE_DAILY_SUMMARY_SQL = SILVER_PREFIX + f"""
@@ -229,7 +241,8 @@ def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows that are extra copies of an event id already counted (validation first)."""
-    return duplicate_count(valid_rows(checked_events(raw_events(spark, data_dir))), "event_id")
+    checked = checked_events(raw_events(spark, data_dir).repartition("event_id"))
+    return duplicate_count(checked, "event_id", where=F.col("rejection_reason").isNull())
 
 
 DUPLICATE_EVENT_COUNT_SQL = SILVER_PREFIX + """
@@ -453,7 +466,7 @@ def run_medallion(spark: SparkSession, raw: DataFrame, catalogue: DataFrame, job
     bronze = write_table(land(raw, SOURCE_FILE, PIPELINE_VERSION, at), output_path(spark, job, "bronze"))
     checked = checked_events(bronze)
     rejected = write_table(quarantine(checked, at), output_path(spark, job, "quarantine"))
-    silver = write_table(clean(checked, at), output_path(spark, job, "silver"))
+    silver = write_table(silver_from_raw(bronze, at), output_path(spark, job, "silver"))
 
     silver_rows = require_min_rows(silver, MIN_SILVER_ROWS)
     users = write_table(net_spend(silver), output_path(spark, job, "gold_users"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import MONEY
-from tessera.operators.quality import quarantine, valid_rows
+from tessera.operators.quality import quarantine
 from tessera.plans.events import PIPELINE_VERSION, SOURCE_FILE, checked_events
 from tessera.sources import SCHEMAS
 from tessera.streaming.changelog import LatestByKey, SummedByKey
@@ -176,7 +176,9 @@ def best_valid_events(raw: DataFrame) -> DataFrame:
         F.col("event_type"),
         F.col("product"),
     )
-    return valid_rows(checked_events(raw)).groupBy("event_id").agg(F.min(ordered).alias("_best"))
+    valid = F.col("rejection_reason").isNull()
+    best = checked_events(raw).groupBy("event_id").agg(F.min(F.when(valid, ordered)).alias("_best"))
+    return best.filter(F.col("_best").isNotNull())
 
 
 def start_silver(
