@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import seeded_bucket
-from tessera.operators.layout import write_table
+from tessera.operators.layout import materialized, write_table
 from tessera.operators.ml import (
     accuracy,
     exact_auc,
@@ -43,6 +43,7 @@ REG_PARAM = 0.1
 CV_REG_PARAMS = [0.01, 0.1, 1.0]
 CV_FOLDS = 3
 CV_FOLD_SEED = 7
+GBT_TREES = 20
 
 
 def return_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +130,10 @@ FROM c
 
 def _scaled_features(spark: SparkSession, data_dir: str, with_mean: bool) -> DataFrame:
     train = training_rows(spark, data_dir)
-    stages, _ = feature_stages(train, CATEGORICAL, NUMERIC, with_mean=with_mean)
-    features = Pipeline(stages=stages).fit(train).transform(train)
+    with materialized(train) as rows:
+        stages, _ = feature_stages(rows, CATEGORICAL, NUMERIC, with_mean=with_mean)
+        model = Pipeline(stages=stages).fit(rows)
+    features = model.transform(train)
     return features.select("order_id", vector_to_array("features").alias("features"))
 
 
@@ -145,9 +148,19 @@ def return_features_sparse_scaled(spark: SparkSession, data_dir: str) -> DataFra
     return _scaled_features(spark, data_dir, with_mean=False)
 
 
+def fit_on(train: DataFrame) -> PipelineModel:
+    """Fit the classifier with the training rows computed once for all passes.
+
+    Indexers, scaler and every L-BFGS iteration each read the training rows; holding them
+    keeps the de-duplication and split from being recomputed on every pass.
+    """
+    with materialized(train) as rows:
+        return fit_classifier(rows, CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
+
+
 def train_and_save(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit the classifier on training orders and save it, replacing any earlier model."""
-    model = fit_classifier(training_rows(spark, data_dir), CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
+    model = fit_on(training_rows(spark, data_dir))
     model.write().overwrite().save(model_path(spark))
     return model
 
@@ -169,8 +182,7 @@ def _test_predictions(spark: SparkSession, data_dir: str, model: PipelineModel)
 
 def return_model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out test orders scored by the classifier trained on the training orders."""
-    model = fit_classifier(training_rows(spark, data_dir), CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
-    return _test_predictions(spark, data_dir, model)
+    return _test_predictions(spark, data_dir, fit_on(training_rows(spark, data_dir)))
 
 
 def return_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +222,7 @@ def order_return_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit, evaluate on held-out orders, save, reload and score new orders in one run."""
     orders = split_orders(return_orders(spark, data_dir))
     train, test = usable(orders, "train"), usable(orders, "test")
-    model = fit_classifier(train, CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
+    model = fit_on(train)
     path = output_path(spark, "order_return_model_job", "model")
     model.write().overwrite().save(path)
 
@@ -235,8 +247,15 @@ def return_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Folds come from the seeded order-id bucket, so they are reproducible. One row per
     candidate penalty with its mean AUC; ``chosen`` marks the best.
     """
-    train = training_rows(spark, data_dir)
-    train = train.withColumn("fold", seeded_bucket("order_id", CV_FOLD_SEED, CV_FOLDS))
+    train = training_rows(spark, data_dir).withColumn(
+        "fold", seeded_bucket("order_id", CV_FOLD_SEED, CV_FOLDS)
+    )
+    train = train.withColumn(LABEL, F.col(LABEL).cast("double"))
+    with materialized(train) as rows:
+        return _cross_validate(spark, rows)
+
+
+def _cross_validate(spark: SparkSession, train: DataFrame) -> DataFrame:
     stages, _ = feature_stages(train, CATEGORICAL, NUMERIC)
     lr = logistic_regression(LABEL, MAX_ITER, REG_PARAM)
     grid = ParamGridBuilder().addGrid(lr.regParam, CV_REG_PARAMS).build()
@@ -250,7 +269,7 @@ def return_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         foldCol="fold",
         seed=SEED,
     )
-    fitted = cv.fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    fitted = cv.fit(train)
     metrics = list(fitted.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: metrics[i])
     rows = [(CV_REG_PARAMS[i], float(metrics[i]), i == best) for i in range(len(metrics))]
@@ -265,14 +284,15 @@ def return_gbt_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = split_orders(return_orders(spark, data_dir))
     train, test = usable(orders, "train"), usable(orders, "test")
-    stages, _ = feature_stages(train, CATEGORICAL, NUMERIC, with_mean=False)
     gbt = GBTClassifier(
-        labelCol=LABEL, featuresCol="raw_features", maxIter=20, maxDepth=4, seed=SEED
+        labelCol=LABEL, featuresCol="raw_features", maxIter=GBT_TREES, maxDepth=4, seed=SEED
     )
-    model = Pipeline(stages=[*stages[:-1], gbt]).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    with materialized(train.withColumn(LABEL, F.col(LABEL).cast("double"))) as rows:
+        stages, _ = feature_stages(rows, CATEGORICAL, NUMERIC, with_mean=False)
+        model = Pipeline(stages=[*stages[:-1], gbt]).fit(rows)
     predictions = score(model, test, NUMERIC)
     auc = exact_auc(predictions, LABEL)
     acc = predictions.agg(accuracy(LABEL)).first()[0]
     return spark.createDataFrame(
-        [("gbt", 20, auc, acc)], "model string, trees int, auc double, accuracy double"
+        [("gbt", GBT_TREES, auc, acc)], "model string, trees int, auc double, accuracy double"
     )
