@@ -138,3 +138,21 @@ def grouped_money(df: DataFrame, keys: Sequence[str], value: str, prefix: str) -
         exact_sum(value).alias(f"{prefix}total"),
         (exact_sum(value) / F.count(value)).alias(f"{prefix}avg"),
     ]
+
+
+def deduplicate(
+    df: DataFrame, keys: str | Sequence[str], order_by: Sequence[Column] | None = None
+) -> DataFrame:
+    """One row per key (all-null keys form one key).
+
+    Without ``order_by`` any row of a key may survive, which is right when rows sharing a key
+    are identical copies. With ``order_by`` the first row in that order survives, so reruns
+    agree; ``row_number() = 1`` lets Spark keep one row per key in each task before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    keys = _keys(keys)
+    if not order_by:
+        return df.dropDuplicates(keys)
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

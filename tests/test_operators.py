@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import (
+    deduplicate,
     duplicate_count,
     filtered_totals,
     key_conflicts,
@@ -23,6 +24,7 @@ from tessera.operators.windows import (
     top_k_per_group,
     with_group_total,
 )
+from tessera.sources.generated import hot_key, modulo_key, range_table
 
 # Made-up server log rows: three servers, four ERROR records.
 LOGS = [
@@ -105,12 +107,11 @@ def test_salted_sum_equals_plain_sum_for_awkward_keys(spark):
 
 
 def test_salted_sum_on_the_skewed_range_table(spark):
-    ids = spark.range(1_500_000)
-    sales = ids.select(
-        F.when(F.col("id") < 1_350_000, F.lit("REGION-WEST"))
-        .otherwise(F.concat_ws("-", F.lit("REGION"), (F.col("id") % 4).cast("string")))
-        .alias("region"),
-        (F.col("id") % 300 + 20).cast("double").alias("revenue"),
+    sales = range_table(
+        spark,
+        1_500_000,
+        region=hot_key("REGION-WEST", 1_350_000, "REGION-", 4),
+        revenue=lambda ids: (ids % 300 + 20).cast("double"),
     )
     freq = {r.region: r.row_count for r in key_frequencies(sales, "region").collect()}
     assert freq["REGION-WEST"] == 1_350_000 and freq["REGION-0"] == 37_500
@@ -164,7 +165,7 @@ def test_enrich_inner_drops_and_left_keeps_unlisted(spark):
 
 
 def test_partition_profile_places_each_key_in_one_partition(spark):
-    df = spark.range(50_000).select((F.col("id") % 10).alias("k"))
+    df = range_table(spark, 50_000, k=modulo_key(10))
     prof = partition_profile(df, 10, "k").collect()
     assert len(prof) == 10 and all(0 <= r.partition < 10 for r in prof)
     assert sorted(r.row_count for r in prof) == [5000] * 10
@@ -184,3 +185,10 @@ def test_write_clustered_keeps_keys_whole(spark, scratch):
     back = spark.read.parquet(path).withColumn("f", F.input_file_name())
     assert back.groupBy("k").agg(F.count_distinct("f").alias("n")).filter("n > 1").count() == 0
     assert back.count() == 2001
+
+
+def test_deduplicate_with_and_without_order(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), (None, 2), (None, 5), ("b", 4)], "k string, v int")
+    assert deduplicate(df, "k").count() == 3
+    got = {r.k: r.v for r in deduplicate(df, "k", [F.col("v").desc()]).collect()}
+    assert got == {"a": 3, None: 5, "b": 4}
