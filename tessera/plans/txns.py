@@ -133,36 +133,45 @@ SELECT customer_id, count(DISTINCT txn_id) AS txn_count, count(net_effect) AS si
 FROM parsed GROUP BY customer_id
 """
 
-# Irregular descriptions: a type word, a category and an amount separated by '-', '|', '/',
-# ';' or ':' (with optional spaces), in any letter case; extra trailing fields are ignored.
-IRREGULAR_PATTERN = (
-    r"^\s*([A-Za-z]+)\s*[-|/;:]\s*([A-Za-z][A-Za-z_ ]*?)\s*[-|/;:]\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))"
-    r"(?:\s*[-|/;:].*)?\s*$"
-)
+# Irregular descriptions: a type word and a category separated by '-', '|', '/', ';' or ':'
+# (optional spaces, any letter case), then optionally a separator and the rest of the text.
+IRREGULAR_HEAD = r"^\s*([A-Za-z]+)\s*[-|/;:]\s*([A-Za-z][A-Za-z_ ]*?)\s*(?:[-|/;:](.*))?$"
+# The amount opens the rest: a signed decimal, then nothing or further separated fields.
+IRREGULAR_AMOUNT = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*(?:[-|/;:].*)?$"
 
 
 def parse_irregular_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the transaction feed's descriptions whatever their separator, case or spacing."""
+    return parse_irregular(txn_feed(spark, data_dir))
+
+
+def parse_irregular(txns: DataFrame) -> DataFrame:
     """Parse descriptions whose structure varies (separator, case, spaces, extra fields).
 
-    Type and category are upper-cased and trimmed; the amount keeps its sign. ``parsed`` tells
-    whether the text had the three required parts; unparsed rows keep nulls. All of it is one
-    regular-expression projection inside the JVM, no Python per row.
+    Type and category are upper-cased; the amount keeps its sign; extra trailing fields are
+    ignored. ``parse_status`` is 'parsed', 'no_amount' (type and category found, no readable
+    amount), 'unparsed' (no type and category) or 'empty' (null or blank text). All of it is
+    regular-expression projections inside the JVM, no Python per row.
     """
     desc = F.col("raw_description")
-    ok = desc.rlike(IRREGULAR_PATTERN)
-
-    def part(i: int) -> F.Column:
-        return F.when(ok, F.regexp_extract(desc, IRREGULAR_PATTERN, i))
-
-    kind = F.upper(part(1))
-    amount = part(3).try_cast("double")
-    return txn_feed(spark, data_dir).select(
+    head_ok = F.coalesce(desc.rlike(IRREGULAR_HEAD), F.lit(False))
+    rest = F.when(head_ok, F.regexp_extract(desc, IRREGULAR_HEAD, 3))
+    amount_ok = F.coalesce(rest.rlike(IRREGULAR_AMOUNT), F.lit(False))
+    amount = F.when(amount_ok, F.regexp_extract(rest, IRREGULAR_AMOUNT, 1).try_cast("double"))
+    kind = F.when(head_ok, F.upper(F.regexp_extract(desc, IRREGULAR_HEAD, 1)))
+    status = (
+        F.when(desc.isNull() | (F.trim(desc) == ""), "empty")
+        .when(~head_ok, "unparsed")
+        .when(amount.isNull(), "no_amount")
+        .otherwise("parsed")
+    )
+    return txns.select(
         "txn_id",
         "customer_id",
         "raw_description",
         kind.alias("transaction_type"),
-        F.upper(part(2)).alias("category"),
+        F.when(head_ok, F.upper(F.regexp_extract(desc, IRREGULAR_HEAD, 2))).alias("category"),
         amount.alias("amount"),
         signed_amount(kind, amount).alias("net_effect"),
-        ok.alias("parsed"),
+        status.alias("parse_status"),
     )

@@ -109,3 +109,27 @@ def test_seeded_bucket_is_md5_prefix_mod_100(spark):
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "k string").select(seeded_bucket("k", 42)).collect()]
     want = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == want
+
+
+def test_irregular_descriptions(spark):
+    from tessera.plans.txns import parse_irregular
+
+    # Made-up packed descriptions in several shapes.
+    rows = [
+        ("PURCHASE-HOME-10.00",), ("purchase|Home|10.00",), (" Refund / toys / 5 ",), ("REFUND-HOME--3.50",),
+        ("EXCHANGE-BOOKS-1.00-PROMO",), ("PURCHASE-HOME_OFFICE",), ("PURCHASE-HOME-abc",), ("12.00",), ("",), (None,),
+    ]
+    df = spark.createDataFrame([("T", "C", r[0]) for r in rows], "txn_id string, customer_id string, raw_description string")
+    got = [(r.transaction_type, r.category, r.amount, r.net_effect, r.parse_status) for r in parse_irregular(df).collect()]
+    assert got == [
+        ("PURCHASE", "HOME", 10.0, 10.0, "parsed"),
+        ("PURCHASE", "HOME", 10.0, 10.0, "parsed"),
+        ("REFUND", "TOYS", 5.0, -5.0, "parsed"),
+        ("REFUND", "HOME", -3.5, 3.5, "parsed"),
+        ("EXCHANGE", "BOOKS", 1.0, None, "parsed"),
+        ("PURCHASE", "HOME_OFFICE", None, None, "no_amount"),
+        ("PURCHASE", "HOME", None, None, "no_amount"),
+        (None, None, None, None, "unparsed"),
+        (None, None, None, None, "empty"),
+        (None, None, None, None, "empty"),
+    ]
