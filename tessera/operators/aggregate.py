@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import exact_sum
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -132,14 +131,6 @@ def key_conflicts(
     return whole.groupBy(*keys).agg(*aggs).filter(F.col("listings") >= 2)
 
 
-def grouped_money(df: DataFrame, keys: Sequence[str], value: str, prefix: str) -> list[Column]:
-    """Helper: exact total and mean of a money column for use inside ``agg``."""
-    return [
-        exact_sum(value).alias(f"{prefix}total"),
-        (exact_sum(value) / F.count(value)).alias(f"{prefix}avg"),
-    ]
-
-
 def deduplicate(
     df: DataFrame, keys: str | Sequence[str], order_by: Sequence[Column] | None = None
 ) -> DataFrame:

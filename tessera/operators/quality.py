@@ -108,11 +108,6 @@ def quarantine(
     )
 
 
-def valid_rows(checked: DataFrame) -> DataFrame:
-    """Rows passing every rule."""
-    return checked.filter(F.col("rejection_reason").isNull())
-
-
 def clean(checked: DataFrame, at: _dt.datetime | None = None, key: str = "event_id") -> DataFrame:
     """Silver: valid rows, one per ``key`` (all null keys form one key), typed values in place.
 
