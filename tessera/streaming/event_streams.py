@@ -24,7 +24,7 @@ from tessera.operators.quality import quarantine
 from tessera.plans.events import PIPELINE_VERSION, SOURCE_FILE, checked_events
 from tessera.sources import SCHEMAS
 from tessera.streaming.changelog import LatestByKey, SummedByKey
-from tessera.streaming.common import locations, run_until_caught_up, table_stream
+from tessera.streaming.common import locations, run_until_caught_up, table_location, table_stream
 
 RAW_SCHEMA = SCHEMAS["raw_events"]
 RAW_COLUMNS = [f.split()[0] for f in RAW_SCHEMA.split(",")]
@@ -44,7 +44,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def raw_event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw event table of ``data_dir`` as a file stream with the declared all-text schema."""
-    return table_stream(spark, data_dir, RAW_SCHEMA, f"{SOURCE_FILE}", max_files_per_trigger)
+    return table_stream(spark, table_location(data_dir, "raw_events"), RAW_SCHEMA, max_files_per_trigger)
 
 
 # --------------------------------------------------------------------------- bronze and quarantine
