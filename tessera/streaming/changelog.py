@@ -52,10 +52,27 @@ class LatestByKey(_ChangeLog):
         names = [f.split()[0] for f in self.schema.split(",")]
         return [n for n in names if n not in self.keys]
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self.values()), F.col(BATCH_COLUMN)).alias("_row")
-        merged = self.changes(before).groupBy(*self.keys).agg(latest)
-        return merged.select(*self.keys, "_row.*")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of just before batch ``before`` (the current table when None)."""
+        return self._latest(self.changes(before))
+
+    def read_keys(self, keys: DataFrame, before: int) -> DataFrame:
+        """Current rows, as of just before batch ``before``, of the keys listed in ``keys``.
+
+        The change log is narrowed to those keys (null-safe) before the latest row per key is
+        taken, so the merge handles the batch's keys rather than the whole table.
+        """
+        changes = self.changes(before)
+        renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).distinct()
+        cond = None
+        for k in self.keys:
+            c = changes[k].eqNullSafe(renamed[f"_key_{k}"])
+            cond = c if cond is None else cond & c
+        return self._latest(changes.join(renamed, cond, "left_semi"))
 
 
 class SummedByKey(_ChangeLog):

@@ -204,9 +204,7 @@ def start_silver(
         )
         tables.silver.write_batch(new, batch_id)
         landed = tables.silver.changes().filter(F.col("batch_id") == batch_id).drop("batch_id")
-        previous = tables.silver.read(before=batch_id)
-        keys = landed.select(F.col("event_id").alias("_key"))
-        replaced = previous.join(keys, previous["event_id"].eqNullSafe(keys["_key"]), "left_semi")
+        replaced = tables.silver.read_keys(landed.select("event_id"), before=batch_id)
         tables.users.write_batch(_deltas(landed, replaced, _user_contributions, "user_id"), batch_id)
         tables.products.write_batch(_deltas(landed, replaced, _product_contributions, "product"), batch_id)
 

@@ -113,3 +113,24 @@ def test_stream_jobs_over_the_table_folder(spark):
     again = es.stream_silver_events(spark, data_dir)
     assert Counter(map(tuple, silver.collect())) == Counter(map(tuple, again.collect()))
     assert es.stream_bronze_events(spark, data_dir).count() == events.raw_events(spark, data_dir).count()
+
+
+def test_change_logs_merge_on_read_and_replay_idempotently(spark, scratch):
+    from tessera.streaming.changelog import LatestByKey, SummedByKey
+
+    root = tempfile.mkdtemp(dir=scratch)
+    latest = LatestByKey(spark, os.path.join(root, "latest"), ["k"], "k string, v double")
+    assert latest.read().count() == 0
+    latest.write_batch(spark.createDataFrame([("a", 1.0), (None, 2.0)], "k string, v double"), 0)
+    batch1 = spark.createDataFrame([("a", 3.0)], "k string, v double")
+    latest.write_batch(batch1, 1)
+    latest.write_batch(batch1, 1)  # a replayed micro-batch lands once
+    assert dict(map(tuple, latest.read().collect())) == {"a": 3.0, None: 2.0}
+    keys = spark.createDataFrame([(None,), ("a",)], "k string")
+    assert dict(map(tuple, latest.read_keys(keys, before=1).collect())) == {"a": 1.0, None: 2.0}
+
+    summed = SummedByKey(spark, os.path.join(root, "summed"), ["k"], "k string, n bigint")
+    summed.write_batch(spark.createDataFrame([("a", 2), (None, 1)], "k string, n bigint"), 0)
+    summed.write_batch(spark.createDataFrame([("a", -1)], "k string, n bigint"), 1)
+    summed.write_batch(spark.createDataFrame([("a", -1)], "k string, n bigint"), 1)
+    assert dict(map(tuple, summed.read(["n"]).collect())) == {"a": 1, None: 1}
