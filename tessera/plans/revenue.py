@@ -29,7 +29,11 @@ def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash-partition bookings by region into ten partitions; rows per (partition, region)."""
+    """Hash-partition bookings by region into ten partitions; rows per (partition, region).
+
+    The placement is computed from Spark's partitioning hash, so the profile costs one
+    aggregate instead of moving every booking (90% of them into a single partition).
+    """
     return partition_profile(region_revenue(spark, data_dir), PROFILE_PARTITIONS, "region").select(
         F.col("partition").cast("int"), "region", "row_count"
     )

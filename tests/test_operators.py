@@ -169,6 +169,8 @@ def test_partition_profile_places_each_key_in_one_partition(spark):
     prof = partition_profile(df, 10, "k").collect()
     assert len(prof) == 10 and all(0 <= r.partition < 10 for r in prof)
     assert sorted(r.row_count for r in prof) == [5000] * 10
+    physical = partition_profile(df, 10, "k", physical=True).collect()
+    assert sorted(map(tuple, prof)) == sorted(map(tuple, physical))
     assert df.repartition(10, "k").coalesce(5).rdd.getNumPartitions() == 5
 
 

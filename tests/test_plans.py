@@ -78,3 +78,14 @@ def test_coalesce_adds_no_exchange(spark, data_dir):
 def test_salted_sum_keeps_salt_in_its_own_column(spark, data_dir):
     plan = _plan(revenue.salted_region_revenue(spark, data_dir))
     assert "xxhash64" in plan and "concat_ws" not in plan
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_computed_partition_profile_equals_physical_placement(spark, data_set):
+    from tessera.operators.layout import partition_profile
+
+    bookings = revenue.region_revenue(spark, os.path.join(data_root(), data_set))
+    computed = sorted(map(tuple, partition_profile(bookings, 10, "region").collect()), key=str)
+    physical = sorted(map(tuple, partition_profile(bookings, 10, "region", physical=True).collect()), key=str)
+    assert computed == physical
+    assert "REPARTITION" not in _plan(revenue.region_partition_profile(spark, os.path.join(data_root(), data_set)))
