@@ -8,11 +8,14 @@ seeded MD5 bucket of the order id, so it never depends on partitioning.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +73,10 @@ def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(split_orders(return_orders(spark, data_dir)), "test")
 
 
-def model_path(spark: SparkSession) -> str:
-    return output_path(spark, "return_model", "model")
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the classifier trained on the orders in ``data_dir``."""
+    digest = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, "return_model", f"model-{digest}")
 
 
 def return_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +166,7 @@ def fit_on(train: DataFrame) -> PipelineModel:
 def train_and_save(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit the classifier on training orders and save it, replacing any earlier model."""
     model = fit_on(training_rows(spark, data_dir))
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, data_dir))
     return model
 
 
@@ -199,10 +204,10 @@ def return_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier; trained and saved first when no model folder exists yet."""
     try:
-        return PipelineModel.load(model_path(spark))
-    except Exception:
+        return PipelineModel.load(model_path(spark, data_dir))
+    except AnalysisException:  # no saved model for these orders yet
         train_and_save(spark, data_dir)
-        return PipelineModel.load(model_path(spark))
+        return PipelineModel.load(model_path(spark, data_dir))
 
 
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

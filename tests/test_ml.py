@@ -96,3 +96,11 @@ def test_whole_job_counts(spark, data_dir):
     assert row.auc >= 0.65 and row.accuracy >= 0.62
     weights = returns.return_model_train(spark, data_dir)
     assert weights.filter(F.col("feature") == "intercept").count() == 1
+
+
+def test_score_new_orders_uses_the_saved_model(spark, data_dir):
+    returns.return_model_train(spark, data_dir)
+    saved = PipelineModel.load(returns.model_path(spark, data_dir))
+    direct = {r.order_id: r.probability for r in score(saved, returns.new_orders(spark, data_dir), returns.NUMERIC).collect()}
+    scored = {r.order_id: r.probability for r in returns.score_new_orders(spark, data_dir).collect()}
+    assert scored == direct and len(scored) == returns.new_orders(spark, data_dir).count()
