@@ -40,11 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session has no checkpoint folder yet, the derived one is also registered with
     the SparkContext so that ``DataFrame.checkpoint()`` works.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = _join(output_root(spark), "_checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -3,6 +3,7 @@ edge cases that break naive versions (ties, gaps, null and underscore keys, unli
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import (
@@ -194,3 +195,23 @@ def test_deduplicate_with_and_without_order(spark):
     assert deduplicate(df, "k").count() == 3
     got = {r.k: r.v for r in deduplicate(df, "k", [F.col("v").desc()]).collect()}
     assert got == {"a": 3, None: 5, "b": 4}
+
+
+def test_materialized_releases_even_when_a_consumer_fails(spark):
+    from tessera.operators.quality import QualityGateError, require_min_rows
+
+    df = range_table(spark, 100, k=modulo_key(3))
+    with pytest.raises(QualityGateError):
+        with materialized(df) as cached:
+            assert cached.is_cached
+            require_min_rows(cached, 1000)
+    assert not df.is_cached
+
+
+def test_checkpointed_keeps_rows_and_cuts_lineage(spark):
+    from tessera.operators.layout import checkpointed
+
+    df = range_table(spark, 1000, k=modulo_key(7)).groupBy("k").count()
+    cut = checkpointed(spark, df)
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, df.collect()))
+    assert "Aggregate" not in cut._jdf.queryExecution().optimizedPlan().toString()
