@@ -62,14 +62,14 @@ def checked_events(raw: DataFrame) -> DataFrame:
 
 
 def silver_from_raw(raw: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
-    """Silver from raw rows: distribute by event id, then parse, validate and keep one row.
+    """Silver from raw rows: parse and validate where the rows are read, then keep one row
+    per event id.
 
-    Distributing the raw rows first puts parsing after the shuffle, so it runs in parallel
-    however the input files are laid out, and the per-id aggregate reuses that partitioning
-    (one exchange in total). Duplicates are rare, so combining before the shuffle would not
-    make it smaller.
+    The per-id choice is combined inside each map task before the shuffle, so even an id
+    that holds a large share of the rows (all null ids count as one) reaches the shuffle as
+    one row per task.
     """
-    return clean(checked_events(raw.repartition("event_id")), at or run_timestamp())
+    return clean(checked_events(raw), at or run_timestamp())
 
 
 def enriched_events(silver: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:
@@ -241,7 +241,7 @@ def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows that are extra copies of an event id already counted (validation first)."""
-    checked = checked_events(raw_events(spark, data_dir).repartition("event_id"))
+    checked = checked_events(raw_events(spark, data_dir))
     return duplicate_count(checked, "event_id", where=F.col("rejection_reason").isNull())
 
 

@@ -168,11 +168,8 @@ def _deltas(new: DataFrame, old: DataFrame, contributions, key: str) -> DataFram
 
 
 def best_valid_events(raw: DataFrame) -> DataFrame:
-    """Streaming aggregate: the best valid row per event id seen so far.
-
-    Rows are distributed by event id before parsing, so parsing runs in parallel and the
-    stateful aggregate reuses that partitioning.
-    """
+    """Streaming aggregate: the best valid row per event id seen so far (combined inside each
+    task before the shuffle, so a hot id costs one row per task)."""
     ordered = F.struct(
         (-F.col("amount_value")).alias("neg_amount"),
         F.col("event_time"),
@@ -181,7 +178,7 @@ def best_valid_events(raw: DataFrame) -> DataFrame:
         F.col("product"),
     )
     valid = F.col("rejection_reason").isNull()
-    checked = checked_events(raw.repartition("event_id"))
+    checked = checked_events(raw)
     best = checked.groupBy("event_id").agg(F.min(F.when(valid, ordered)).alias("_best"))
     return best.filter(F.col("_best").isNotNull())
 

@@ -47,10 +47,10 @@ def test_gold_per_user_is_one_aggregate_without_a_join(spark, data_dir):
     assert "Join" not in plan
 
 
-def test_silver_dedup_has_a_single_exchange(spark, data_dir):
+def test_silver_dedup_combines_before_its_single_exchange(spark, data_dir):
     plan = _plan(events.silver_from_raw(events.raw_events(spark, data_dir)))
     assert plan.count("Exchange") == 1
-    assert "hashpartitioning(event_id" in plan
+    assert "partial_min" in plan and "REPARTITION" not in plan
 
 
 def test_enrich_broadcasts_only_a_small_lookup(spark, data_dir):

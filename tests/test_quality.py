@@ -165,3 +165,15 @@ def test_enriched_left_keeps_every_silver_event(spark):
     left = events.enriched_silver_events_left(spark, data_dir)
     assert left.select("event_id").distinct().count() == silver_ids
     assert left.filter(F.col("category").isNull() & F.col("brand").isNull()).count() > 0
+
+
+def test_silver_with_a_hot_null_id_combines_before_the_shuffle(spark):
+    # Made-up feed where a third of the rows share one (null) event id.
+    hot = [(None, f"U{i % 7}", "purchase", "p", f"{1 + i % 50}.00", "2024-01-01 00:00:00") for i in range(3000)]
+    cold = [(f"E{i}", "U1", "purchase", "p", "5.00", "2024-01-02 00:00:00") for i in range(6000)]
+    raw = spark.createDataFrame(hot + cold, RAW_SCHEMA).repartition(6)
+    silver = events.silver_from_raw(raw, AT)
+    best = silver.filter(F.col("event_id").isNull()).first()
+    assert silver.count() == 6001 and best.amount == 50.0 and best.user_id == "U0"
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_min") > plan.index("Exchange")
