@@ -133,9 +133,11 @@ SELECT customer_id, count(DISTINCT txn_id) AS txn_count, count(net_effect) AS si
 FROM parsed GROUP BY customer_id
 """
 
-# Irregular descriptions: a type word and a category separated by '-', '|', '/', ';' or ':'
-# (optional spaces, any letter case), then optionally a separator and the rest of the text.
-IRREGULAR_HEAD = r"^\s*([A-Za-z]+)\s*[-|/;:]\s*([A-Za-z][A-Za-z_ ]*?)\s*(?:[-|/;:](.*))?$"
+# Irregular descriptions: fields separated by '-', '|', '/', ';' or ':' with optional spaces.
+IRREGULAR_SEPARATOR = r"\s*[-|/;:]\s*"
+# A type is a word; a category starts with a letter and may hold '_' and spaces.
+IRREGULAR_TYPE = r"^[A-Za-z]+$"
+IRREGULAR_CATEGORY = r"^[A-Za-z][A-Za-z_ ]*$"
 # The amount opens the rest: a signed decimal, then nothing or further separated fields.
 IRREGULAR_AMOUNT = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*(?:[-|/;:].*)?$"
 
@@ -154,11 +156,14 @@ def parse_irregular(txns: DataFrame) -> DataFrame:
     regular-expression projections inside the JVM, no Python per row.
     """
     desc = F.col("raw_description")
-    head_ok = F.coalesce(desc.rlike(IRREGULAR_HEAD), F.lit(False))
-    rest = F.when(head_ok, F.regexp_extract(desc, IRREGULAR_HEAD, 3))
-    amount_ok = F.coalesce(rest.rlike(IRREGULAR_AMOUNT), F.lit(False))
+    parts = F.split(F.trim(desc), IRREGULAR_SEPARATOR, 3)
+    kind_text, category_text, rest = F.get(parts, 0), F.trim(F.get(parts, 1)), F.get(parts, 2)
+    head_ok = F.coalesce(
+        kind_text.rlike(IRREGULAR_TYPE) & category_text.rlike(IRREGULAR_CATEGORY), F.lit(False)
+    )
+    amount_ok = head_ok & F.coalesce(rest.rlike(IRREGULAR_AMOUNT), F.lit(False))
     amount = F.when(amount_ok, F.regexp_extract(rest, IRREGULAR_AMOUNT, 1).try_cast("double"))
-    kind = F.when(head_ok, F.upper(F.regexp_extract(desc, IRREGULAR_HEAD, 1)))
+    kind = F.when(head_ok, F.upper(kind_text))
     status = (
         F.when(desc.isNull() | (F.trim(desc) == ""), "empty")
         .when(~head_ok, "unparsed")
@@ -170,7 +175,7 @@ def parse_irregular(txns: DataFrame) -> DataFrame:
         "customer_id",
         "raw_description",
         kind.alias("transaction_type"),
-        F.when(head_ok, F.upper(F.regexp_extract(desc, IRREGULAR_HEAD, 2))).alias("category"),
+        F.when(head_ok, F.upper(category_text)).alias("category"),
         amount.alias("amount"),
         signed_amount(kind, amount).alias("net_effect"),
         status.alias("parse_status"),
