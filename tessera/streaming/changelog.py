@@ -67,7 +67,7 @@ class LatestByKey(_ChangeLog):
         taken, so the merge handles the batch's keys rather than the whole table.
         """
         changes = self.changes(before)
-        renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).distinct()
+        renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
         cond = None
         for k in self.keys:
             c = changes[k].eqNullSafe(renamed[f"_key_{k}"])

@@ -160,8 +160,10 @@ def _product_contributions(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _deltas(new: DataFrame, old: DataFrame, contributions, key: str) -> DataFrame:
-    both = contributions(new, 1).unionByName(contributions(old, -1))
+def _deltas(new: DataFrame, old: DataFrame | None, contributions, key: str) -> DataFrame:
+    both = contributions(new, 1)
+    if old is not None:
+        both = both.unionByName(contributions(old, -1))
     types = dict(both.dtypes)
     measures = [c for c in both.columns if c != key]
     return both.groupBy(key).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
@@ -201,7 +203,9 @@ def start_silver(
         )
         tables.silver.write_batch(new, batch_id)
         landed = tables.silver.changes().filter(F.col("batch_id") == batch_id).drop("batch_id")
-        replaced = tables.silver.read_keys(landed.select("event_id"), before=batch_id)
+        replaced = None  # the first micro-batch of a silver table replaces nothing
+        if batch_id > 0:
+            replaced = tables.silver.read_keys(landed.select("event_id"), before=batch_id)
         tables.users.write_batch(_deltas(landed, replaced, _user_contributions, "user_id"), batch_id)
         tables.products.write_batch(_deltas(landed, replaced, _product_contributions, "product"), batch_id)
 
