@@ -63,22 +63,23 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def fit_indexers(train: DataFrame, categorical: Sequence[str]) -> list[StringIndexerModel]:
-    """Frequency-ordered StringIndexer models fitted on the training rows."""
-    models = []
-    for c in categorical:
-        indexer = StringIndexer(
-            inputCol=c, outputCol=f"{c}_idx", stringOrderType="frequencyDesc", handleInvalid="error"
-        )
-        models.append(indexer.fit(train).setInputCol(f"{c}_key"))
-    return models
+def fit_indexer(train: DataFrame, categorical: Sequence[str]) -> StringIndexerModel:
+    """One frequency-ordered StringIndexer for all categorical columns, fitted on the training
+    rows in a single pass. It reads the ``<column>_key`` columns made by :func:`unseen_to_last`."""
+    indexer = StringIndexer(
+        inputCols=list(categorical),
+        outputCols=[f"{c}_idx" for c in categorical],
+        stringOrderType="frequencyDesc",
+        handleInvalid="error",
+    )
+    return indexer.fit(train).setInputCols([f"{c}_key" for c in categorical])
 
 
-def unseen_to_last(indexers: Sequence[StringIndexerModel], categorical: Sequence[str]) -> Transformer:
+def unseen_to_last(indexer: StringIndexerModel, categorical: Sequence[str]) -> Transformer:
     """Stage mapping values absent from training (and nulls) to the last-indexed training value."""
     cases = []
-    for c, model in zip(categorical, indexers):
-        labels = list(model.labels)
+    for c, labels in zip(categorical, indexer.labelsArray):
+        labels = list(labels)
         known = ", ".join(_sql_text(v) for v in labels)
         cases.append(
             f"CASE WHEN `{c}` IN ({known}) THEN `{c}` ELSE {_sql_text(labels[-1])} END AS `{c}_key`"
@@ -91,13 +92,13 @@ def feature_stages(
     categorical: Sequence[str],
     numeric: Sequence[str],
     with_mean: bool = True,
-) -> tuple[list, list[StringIndexerModel]]:
-    """Stages from raw columns to a scaled ``features`` vector, with the fitted indexers.
+) -> tuple[list, StringIndexerModel]:
+    """Stages from raw columns to a scaled ``features`` vector, with the fitted indexer.
 
     One-hot vectors drop the last-indexed value (all zeros); nulls in numeric columns become
     NaN so the row's score is NaN (reported as null) rather than an error.
     """
-    indexers = fit_indexers(train, categorical)
+    indexer = fit_indexer(train, categorical)
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in categorical],
         outputCols=[f"{c}_ohe" for c in categorical],
@@ -111,8 +112,8 @@ def feature_stages(
     scaler = StandardScaler(
         inputCol="raw_features", outputCol="features", withMean=with_mean, withStd=True
     )
-    stages = [unseen_to_last(indexers, categorical), *indexers, encoder, assembler, scaler]
-    return stages, indexers
+    stages = [unseen_to_last(indexer, categorical), indexer, encoder, assembler, scaler]
+    return stages, indexer
 
 
 def logistic_regression(label: str, max_iter: int = 10, reg_param: float = 0.1) -> LogisticRegression:
@@ -144,10 +145,10 @@ def fit_classifier(
 
 def feature_names(model: PipelineModel, categorical: Sequence[str], numeric: Sequence[str]) -> list[str]:
     """Names of the feature slots in order: ``<column>=<value>`` per one-hot slot, then numerics."""
-    indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
     names = []
-    for c, idx in zip(categorical, indexers):
-        names += [f"{c}={v}" for v in list(idx.labels)[:-1]]
+    for c, labels in zip(categorical, indexer.labelsArray):
+        names += [f"{c}={v}" for v in list(labels)[:-1]]
     return names + list(numeric)
 
 

@@ -104,3 +104,13 @@ def test_score_new_orders_uses_the_saved_model(spark, data_dir):
     direct = {r.order_id: r.probability for r in score(saved, returns.new_orders(spark, data_dir), returns.NUMERIC).collect()}
     scored = {r.order_id: r.probability for r in returns.score_new_orders(spark, data_dir).collect()}
     assert scored == direct and len(scored) == returns.new_orders(spark, data_dir).count()
+
+
+def test_model_weights_follow_the_frequency_index(spark, data_dir):
+    index = returns.category_frequency_index(spark, data_dir).collect()
+    expected = []
+    for feature in returns.CATEGORICAL:
+        values = sorted((r.idx, r.value) for r in index if r.feature == feature)
+        expected += [f"{feature}={v}" for _, v in values[:-1]]
+    expected += returns.NUMERIC + ["intercept"]
+    assert [r.feature for r in returns.return_model_train(spark, data_dir).collect()] == expected
