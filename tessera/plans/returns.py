@@ -186,8 +186,8 @@ def _test_predictions(spark: SparkSession, data_dir: str, model: PipelineModel)
 
 
 def return_model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out test orders scored by the classifier trained on the training orders."""
-    return _test_predictions(spark, data_dir, fit_on(training_rows(spark, data_dir)))
+    """Held-out test orders scored by the saved classifier trained on the training orders."""
+    return _test_predictions(spark, data_dir, load_or_train(spark, data_dir))
 
 
 def return_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
