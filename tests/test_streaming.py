@@ -134,3 +134,17 @@ def test_change_logs_merge_on_read_and_replay_idempotently(spark, scratch):
     summed.write_batch(spark.createDataFrame([("a", -1)], "k string, n bigint"), 1)
     summed.write_batch(spark.createDataFrame([("a", -1)], "k string, n bigint"), 1)
     assert dict(map(tuple, summed.read(["n"]).collect())) == {"a": 1, None: 1}
+
+
+def test_recreated_output_restarts_from_a_fresh_checkpoint(spark, scratch):
+    from tessera.streaming.common import locations
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows = events.raw_events(spark, data_dir).count()
+    first_output, first_checkpoint = locations(spark, "stream_bronze_events", data_dir)
+    assert es.stream_bronze_events(spark, data_dir).count() == rows
+    assert locations(spark, "stream_bronze_events", data_dir) == (first_output, first_checkpoint)
+    shutil.rmtree(first_output.replace("file:", ""))  # the test removes the output it made
+    again = es.stream_bronze_events(spark, data_dir)
+    assert again.count() == rows
+    assert locations(spark, "stream_bronze_events", data_dir)[1] != first_checkpoint
