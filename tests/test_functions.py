@@ -1,4 +1,7 @@
-"""Column parsers and helpers on small rows built here, including malformed text."""
+"""Column parsers and helpers on small rows built here, including malformed text.
+
+All values below are made up for the tests; the malformed ones are malformed on purpose.
+"""
 
 from __future__ import annotations
 
@@ -79,6 +82,7 @@ def test_normalised_label(spark):
 
 
 def test_unpack_cuts_at_first_separators_only(spark):
+    # Made-up packed descriptions, several deliberately broken.
     rows = [
         ("PURCHASE-ELECTRONICS-299.99",),
         ("REFUND-HOME--34.66",),
