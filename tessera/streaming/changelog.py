@@ -30,6 +30,7 @@ class _ChangeLog:
         self.schema = schema
         # An empty batch -1 makes the log readable before the first micro-batch lands.
         empty = spark.createDataFrame([], schema)
+        self.columns = empty.columns
         empty.write.mode("ignore").parquet(posixpath.join(path, f"{BATCH_COLUMN}=-1"))
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
@@ -49,8 +50,7 @@ class LatestByKey(_ChangeLog):
     """An upserted table: the newest logged row of each key (null keys form one key)."""
 
     def values(self) -> list[str]:
-        names = [f.split()[0] for f in self.schema.split(",")]
-        return [n for n in names if n not in self.keys]
+        return [c for c in self.columns if c not in self.keys]
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self.values()), F.col(BATCH_COLUMN)).alias("_row")

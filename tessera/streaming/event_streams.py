@@ -27,7 +27,7 @@ from tessera.streaming.changelog import LatestByKey, SummedByKey
 from tessera.streaming.common import locations, run_until_caught_up, table_location, table_stream
 
 RAW_SCHEMA = SCHEMAS["raw_events"]
-RAW_COLUMNS = [f.split()[0] for f in RAW_SCHEMA.split(",")]
+RAW_COLUMNS = ["event_id", "user_id", "event_type", "product", "amount", "event_ts"]
 SILVER_SCHEMA = (
     "event_id string, user_id string, event_type string, product string, amount double, "
     "event_ts timestamp_ntz, cleaned_at timestamp"
