@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# Lookups up to this many rows are broadcast: a few narrow columns stay in the tens of MB, cheap
+# to ship to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 250_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
