@@ -124,10 +124,10 @@ def seeded_bucket(key: str | Column, seed: int, buckets: int = 100) -> Column:
 def month_text(c: str | Column) -> Column:
     """``yyyy-MM`` of a timestamp_ntz, built from its fields (no time-zone conversion)."""
     c = _col(c)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def hour_text(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:00:00`` of a timestamp_ntz, built from its fields (no time-zone conversion)."""
     c = _col(c)
-    return F.format_string("%s %02d:00:00", F.to_date(c).cast("string"), F.hour(c))
+    return F.when(c.isNotNull(), F.format_string("%s %02d:00:00", F.to_date(c).cast("string"), F.hour(c)))

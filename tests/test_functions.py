@@ -137,3 +137,11 @@ def test_irregular_descriptions(spark):
         (None, None, None, None, "empty"),
         (None, None, None, None, "empty"),
     ]
+
+
+def test_month_and_hour_text_keep_nulls(spark):
+    from tessera.functions import hour_text, month_text
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 7, 8, 9),), (None,)], "t timestamp_ntz")
+    got = [(r[0], r[1]) for r in df.select(month_text("t"), hour_text("t")).collect()]
+    assert got == [("2024-03", "2024-03-05 07:00:00"), (None, None)]

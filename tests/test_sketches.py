@@ -64,3 +64,25 @@ def test_heavy_users_include_every_user_above_one_percent(spark):
         if n < 0.005 * total:
             assert user not in heavy
     assert "U9990000001" in heavy
+
+
+def test_hourly_percentiles_are_real_values_near_the_exact_rank(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    con = duckdb_over(data_dir)
+    values = {}
+    for server, hour, rt in con.execute(r"""
+        SELECT server, strftime(try_strptime(logged_at, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:00:00'), response_time_ms
+        FROM (SELECT DISTINCT log_id, server, logged_at, response_time_ms FROM server_logs)
+        WHERE response_time_ms >= 0 AND regexp_full_match(logged_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    """).fetchall():
+        values.setdefault((server, hour), []).append(rt)
+    got = {(r.server, r.hour_start): r for r in logs.server_hourly_latency_percentiles(spark, data_dir).collect()}
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[key].n_values == n
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            exact = vals[max(1, math.ceil(q * n)) - 1]
+            assert got[key][col] in vals
+            assert abs(vals.index(got[key][col]) - vals.index(exact)) <= max(1, 0.01 * n) or got[key][col] == exact
