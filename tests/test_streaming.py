@@ -148,3 +148,15 @@ def test_recreated_output_restarts_from_a_fresh_checkpoint(spark, scratch):
     again = es.stream_bronze_events(spark, data_dir)
     assert again.count() == rows
     assert locations(spark, "stream_bronze_events", data_dir)[1] != first_checkpoint
+
+
+def test_streamed_layers_equal_batch_layers_on_odd_rows(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    cols = ["event_id", "user_id", "event_type", "product", "amount", "event_ts"]
+    batch = events.silver_from_raw(events.raw_events(spark, data_dir))
+    assert rows_of_spark(es.stream_silver_events(spark, data_dir), cols) == rows_of_spark(batch, cols)
+    assert rows_of_spark(es.stream_user_net_spend(spark, data_dir)) == rows_of_spark(events.user_net_spend(spark, data_dir))
+    quarantine_cols = es.RAW_COLUMNS + ["rejection_reason"]
+    assert rows_of_spark(es.stream_quarantine_events(spark, data_dir), quarantine_cols) == rows_of_spark(
+        events.quarantined_events(spark, data_dir), quarantine_cols
+    )
