@@ -92,9 +92,12 @@ b AS (SELECT order_id, CAST(CAST(('0x' || substr(md5('42:' || order_id), 1, 8))
 SELECT order_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM b
 """
 
-_TRAINING_SQL = RETURN_SPLIT_SQL.replace("SELECT DISTINCT order_id FROM", "SELECT DISTINCT * FROM").replace(
-    "SELECT order_id, CAST(", "SELECT *, CAST("
-).replace("SELECT order_id, bucket,", "SELECT *,")
+# Distinct orders with every column, their seeded bucket and their split.
+_SPLIT_ORDERS_SQL = """
+SELECT *, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM (
+  SELECT *, CAST(CAST(('0x' || substr(md5('42:' || order_id), 1, 8)) AS UBIGINT) % 100 AS INTEGER) AS bucket
+  FROM (SELECT DISTINCT * FROM return_orders))
+"""
 
 RETURN_RATE_BY_SEGMENT_SQL = """
 SELECT category, customer_tier, count(*) AS orders, count(*) FILTER (WHERE returned = 1) AS returns,
@@ -121,7 +124,7 @@ def category_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_FREQUENCY_INDEX_SQL = f"""
-WITH s AS ({_TRAINING_SQL}),
+WITH s AS ({_SPLIT_ORDERS_SQL}),
 t AS (SELECT * FROM s WHERE split = 'train' AND category IS NOT NULL AND customer_tier IS NOT NULL
       AND order_amount IS NOT NULL AND prior_returns IS NOT NULL AND returned IS NOT NULL),
 c AS (SELECT 'category' AS feature, category AS value, count(*) AS row_count FROM t GROUP BY 2
