@@ -41,9 +41,13 @@ def region_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bookings as Parquet in at most five files, each region whole in one file, and
-    return the folder read back (every row unchanged)."""
+    return the folder read back (every row unchanged).
+
+    No sort is added: the task writing the dominant region already holds most of the table,
+    and sorting it there would only add a spill-heavy external sort.
+    """
     path = output_path(spark, "write_revenue_by_region", "revenue_by_region")
-    write_clustered(region_revenue(spark, data_dir), path, OUTPUT_FILES, "region", ["region", "booked_at"])
+    write_clustered(region_revenue(spark, data_dir), path, OUTPUT_FILES, "region")
     return spark.read.parquet(path)
 
 
