@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.joins import enrich
 from tessera.operators.quality import net_spend
@@ -89,3 +90,10 @@ def test_computed_partition_profile_equals_physical_placement(spark, data_set):
     physical = sorted(map(tuple, partition_profile(bookings, 10, "region", physical=True).collect()), key=str)
     assert computed == physical
     assert "REPARTITION" not in _plan(revenue.region_partition_profile(spark, os.path.join(data_root(), data_set)))
+
+
+def test_revenue_folder_has_at_most_five_files_with_regions_whole(spark, data_dir):
+    written = revenue.write_revenue_by_region(spark, data_dir).withColumn("_file", F.input_file_name())
+    assert written.select("_file").distinct().count() <= 5
+    assert written.groupBy("region").agg(F.count_distinct("_file").alias("n")).filter("n > 1").count() == 0
+    assert written.count() == revenue.region_revenue(spark, data_dir).count()
