@@ -276,6 +276,7 @@ def _cross_validate(spark: SparkSession, train: DataFrame) -> DataFrame:
         evaluator=evaluator,
         foldCol="fold",
         seed=SEED,
+        parallelism=len(CV_REG_PARAMS),
     )
     fitted = cv.fit(train)
     metrics = list(fitted.avgMetrics)
