@@ -67,16 +67,25 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def materialized(df: DataFrame, rows_per_partition: int | None = None) -> Iterator[DataFrame]:
     """Compute ``df`` once for several consumers inside the block, release it afterwards.
 
     Blocks spill to disk under memory pressure and are recomputed from lineage if an executor
     is lost. The release runs in ``finally`` so a failing consumer (a quality gate) frees it too.
+
+    With ``rows_per_partition`` the held rows are merged (without a shuffle) into about
+    ``rows / rows_per_partition`` partitions, so iterative consumers such as model fitting do
+    not pay for hundreds of near-empty shuffle partitions on every pass.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cached.count()
-        yield cached
+        rows = cached.count()
+        view = cached
+        if rows_per_partition:
+            target = max(1, -(-rows // rows_per_partition))
+            if target < cached.rdd.getNumPartitions():
+                view = cached.coalesce(target)
+        yield view
     finally:
         cached.unpersist()
 

@@ -44,6 +44,9 @@ MODEL_COLUMNS = [*CATEGORICAL, *NUMERIC, LABEL]
 MAX_ITER = 10
 REG_PARAM = 0.1
 CV_REG_PARAMS = [0.01, 0.1, 1.0]
+# Training rows per partition while fitting: iterative passes over near-empty partitions
+# cost more in task overhead than they save.
+FIT_ROWS_PER_PARTITION = 100_000
 CV_FOLDS = 3
 CV_FOLD_SEED = 7
 GBT_TREES = 20
@@ -138,7 +141,7 @@ FROM c
 
 def _scaled_features(spark: SparkSession, data_dir: str, with_mean: bool) -> DataFrame:
     train = training_rows(spark, data_dir)
-    with materialized(train) as rows:
+    with materialized(train, FIT_ROWS_PER_PARTITION) as rows:
         stages, _ = feature_stages(rows, CATEGORICAL, NUMERIC, with_mean=with_mean)
         model = Pipeline(stages=stages).fit(rows)
     features = model.transform(train)
@@ -162,7 +165,7 @@ def fit_on(train: DataFrame) -> PipelineModel:
     Indexers, scaler and every L-BFGS iteration each read the training rows; holding them
     keeps the de-duplication and split from being recomputed on every pass.
     """
-    with materialized(train) as rows:
+    with materialized(train, FIT_ROWS_PER_PARTITION) as rows:
         return fit_classifier(rows, CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
 
 
@@ -259,7 +262,7 @@ def return_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "fold", seeded_bucket("order_id", CV_FOLD_SEED, CV_FOLDS)
     )
     train = train.withColumn(LABEL, F.col(LABEL).cast("double"))
-    with materialized(train) as rows:
+    with materialized(train, FIT_ROWS_PER_PARTITION) as rows:
         return _cross_validate(spark, rows)
 
 
@@ -276,7 +279,6 @@ def _cross_validate(spark: SparkSession, train: DataFrame) -> DataFrame:
         evaluator=evaluator,
         foldCol="fold",
         seed=SEED,
-        parallelism=len(CV_REG_PARAMS),
     )
     fitted = cv.fit(train)
     metrics = list(fitted.avgMetrics)
@@ -296,7 +298,8 @@ def return_gbt_model(spark: SparkSession, data_dir: str) -> DataFrame:
     gbt = GBTClassifier(
         labelCol=LABEL, featuresCol="raw_features", maxIter=GBT_TREES, maxDepth=4, seed=SEED
     )
-    with materialized(train.withColumn(LABEL, F.col(LABEL).cast("double"))) as rows:
+    labelled = train.withColumn(LABEL, F.col(LABEL).cast("double"))
+    with materialized(labelled, FIT_ROWS_PER_PARTITION) as rows:
         stages, _ = feature_stages(rows, CATEGORICAL, NUMERIC, with_mean=False)
         model = Pipeline(stages=[*stages[:-1], gbt]).fit(rows)
     predictions = score(model, test, NUMERIC)

@@ -215,3 +215,11 @@ def test_checkpointed_keeps_rows_and_cuts_lineage(spark):
     cut = checkpointed(spark, df)
     assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, df.collect()))
     assert "Aggregate" not in cut._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_materialized_merges_near_empty_partitions(spark):
+    df = range_table(spark, 1000, k=modulo_key(3)).repartition(50)
+    with materialized(df, rows_per_partition=400) as held:
+        assert held.rdd.getNumPartitions() == 3 and held.count() == 1000
+    with materialized(df) as held:
+        assert held.rdd.getNumPartitions() == 50
