@@ -16,10 +16,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+# Micro-batch output is not coalesced by adaptive execution; aim for files of about this many rows.
+ROWS_PER_FILE = 1_000_000
 
 
 class _ChangeLog:
@@ -34,9 +37,18 @@ class _ChangeLog:
         empty.write.mode("ignore").parquet(posixpath.join(path, f"{BATCH_COLUMN}=-1"))
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Write the changes of one micro-batch (idempotent for a replayed batch id)."""
+        """Write the changes of one micro-batch (idempotent for a replayed batch id).
+
+        The changes are held and counted first, then merged without a shuffle into files of
+        about ``ROWS_PER_FILE`` rows, instead of one small file per shuffle partition.
+        """
         folder = posixpath.join(self.path, f"{BATCH_COLUMN}={batch_id}")
-        changes.write.mode("overwrite").parquet(folder)
+        held = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            files = max(1, -(-held.count() // ROWS_PER_FILE))
+            held.coalesce(files).write.mode("overwrite").parquet(folder)
+        finally:
+            held.unpersist()
 
     def changes(self, before: int | None = None) -> DataFrame:
         """All logged changes, optionally only those of batches before ``before``."""
