@@ -177,3 +177,20 @@ def test_silver_with_a_hot_null_id_combines_before_the_shuffle(spark):
     assert silver.count() == 6001 and best.amount == 50.0 and best.user_id == "U0"
     plan = silver._jdf.queryExecution().executedPlan().toString()
     assert plan.index("partial_min") > plan.index("Exchange")
+
+
+def test_gate_jobs_fail_on_a_feed_with_too_few_valid_rows(spark, scratch):
+    import tempfile
+
+    data_dir = tempfile.mkdtemp(dir=scratch)
+    # Made-up feed with three valid rows and one junk row.
+    spark.createDataFrame(RAW[:4] + [("E9", "U9", "purchase", "p", "n/a", "bad")], RAW_SCHEMA).write.parquet(
+        os.path.join(data_dir, "raw_events.parquet")
+    )
+    spark.createDataFrame(CATALOGUE, "product string, category string, brand string").write.parquet(
+        os.path.join(data_dir, "product_catalogue.parquet")
+    )
+    with pytest.raises(QualityGateError):
+        events.silver_row_gate(spark, data_dir)
+    with pytest.raises(QualityGateError):
+        events.medallion_events(spark, data_dir)
