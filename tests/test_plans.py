@@ -97,3 +97,12 @@ def test_revenue_folder_has_at_most_five_files_with_regions_whole(spark, data_di
     assert written.select("_file").distinct().count() <= 5
     assert written.groupBy("region").agg(F.count_distinct("_file").alias("n")).filter("n > 1").count() == 0
     assert written.count() == revenue.region_revenue(spark, data_dir).count()
+
+
+def test_skewed_bookings_are_not_shuffled_for_the_catalogue_join(spark, data_dir):
+    plan = _plan(revenue.region_brand_revenue(spark, data_dir))
+    assert "BroadcastHashJoin" in plan
+    join_at = plan.index("BroadcastHashJoin")
+    # The only exchange is the one after the partial aggregate, above the join.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < join_at
