@@ -53,6 +53,7 @@ ENRICHED_COLUMNS = ["event_id", "user_id", "product", "category", "brand", "amou
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event feed with its declared all-text schema."""
     return read_table(spark, data_dir, "raw_events")
 
 

@@ -53,6 +53,7 @@ GBT_TREES = 20
 
 
 def return_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled orders with their declared schema."""
     return read_table(spark, data_dir, "return_orders")
 
 
@@ -62,6 +63,7 @@ def split_orders(orders: DataFrame) -> DataFrame:
 
 
 def usable(split: DataFrame, part: str) -> DataFrame:
+    """Rows of one split whose five model columns are all non-null."""
     cond = F.col("split") == part
     for c in MODEL_COLUMNS:
         cond = cond & F.col(c).isNotNull()
@@ -69,10 +71,12 @@ def usable(split: DataFrame, part: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable distinct orders of the training split."""
     return usable(split_orders(return_orders(spark, data_dir)), "train")
 
 
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable distinct orders of the test split."""
     return usable(split_orders(return_orders(spark, data_dir)), "test")
 
 
@@ -217,6 +221,7 @@ def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled orders to score, with their declared schema."""
     return read_table(spark, data_dir, "new_orders")
 
 

@@ -25,6 +25,7 @@ TOP_PRODUCTS = 5
 
 
 def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue bookings table with its declared schema."""
     return read_table(spark, data_dir, "region_revenue")
 
 

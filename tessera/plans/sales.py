@@ -27,10 +27,12 @@ TOP_REPS = 10
 
 
 def rep_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly rep sales table with its declared schema."""
     return read_table(spark, data_dir, "rep_sales")
 
 
 def region_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small region-to-manager lookup."""
     return read_table(spark, data_dir, "region_managers")
 
 

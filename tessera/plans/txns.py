@@ -23,6 +23,7 @@ PARSED_COLUMNS = ["txn_id", "customer_id", "transaction_type", "category", "amou
 
 
 def txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed transaction feed with its declared schema."""
     return read_table(spark, data_dir, "txn_feed")
 
 
