@@ -137,8 +137,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> Dat
     An empty or null text has one empty line, which stays. A document may end up with an empty text.
     """
     bitmaps = keep_bitmaps(docs, min_chars).select(F.col("doc_id").alias("cut_id"), F.col("keep").alias("cut_lines"))
-    cut = docs.join(bitmaps, docs["doc_id"] == F.col("cut_id"), "left")
-    return cut.select(*[_cut(docs["text"], "cut_lines").alias(c) if c == "text" else docs[c] for c in docs.columns])
+    cut = docs.join(bitmaps, docs["doc_id"] == bitmaps["cut_id"], "left")
+    return cut.select(*[_cut(docs["text"], bitmaps["cut_lines"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

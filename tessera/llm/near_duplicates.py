@@ -246,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
 def keep_one_per_group(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the rows whose group has a smaller doc_id; columns unchanged."""
     dropped = near_duplicate_groups(docs, words, threshold).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,10 +142,10 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     often as the most frequent of them.
     """
     copies = mix_counts(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
+    times = F.explode(F.sequence(F.lit(1), copies["taken_copies"].cast("int")))
     return (
-        docs.join(copies, F.col("doc_id") == F.col("taken_id"))
-        .withColumn("taken_copies", F.explode(F.sequence(F.lit(1), F.col("taken_copies").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
+        docs.join(copies, docs["doc_id"] == copies["taken_id"])
+        .select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), times.alias("time")).select("document.*")
     )
 
 
