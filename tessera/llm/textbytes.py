@@ -119,17 +119,26 @@ def _prefix(weighted: np.ndarray, data: np.ndarray, positions: np.ndarray) -> np
     return out
 
 
+def _finished(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes from weighted sums, made independent of where the spans start."""
+    window = starts // _WINDOW
+    shift, step = np.empty(int(window[-1]) + 1 if len(window) else 0, dtype=np.uint64), 1
+    back = int(_INVERSE_POWERS[_WINDOW])
+    for i in range(len(shift)):
+        shift[i], step = step, step * back & _MASK
+    return mix(raw * _INVERSE_POWERS[starts - window * _WINDOW] * shift[window] + lengths.astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """64-bit hash of every span ``data[start:end]``; both bounds must ascend."""
     with np.errstate(over="ignore"):
-        raw = _prefix(weights, data, ends) - _prefix(weights, data, starts)
-        window = starts // _WINDOW
-        shift, step = np.empty(int(window[-1]) + 1 if len(window) else 0, dtype=np.uint64), 1
-        back = int(_INVERSE_POWERS[_WINDOW])
-        for i in range(len(shift)):
-            shift[i], step = step, step * back & _MASK
-        raw *= _INVERSE_POWERS[starts - window * _WINDOW] * shift[window]
-        return mix(raw + (ends - starts).astype(np.uint64))
+        return _finished(_prefix(weights, data, ends) - _prefix(weights, data, starts), starts, ends - starts)
+
+
+def piece_hashes(data: np.ndarray, cuts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The same hashes for the adjoining spans between ascending cuts."""
+    with np.errstate(over="ignore"):
+        return _finished(np.diff(_prefix(weights, data, cuts)), cuts[:-1], np.diff(cuts))
 
 
 def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:

@@ -12,12 +12,14 @@ file and any store that Spark writes to will do.
 
 from __future__ import annotations
 
+import codecs
 import os
 import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +28,37 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import textbytes as tb
-from tessera.llm.tables import read_table
+from tessera.llm.tables import kept, read_table
 from tessera.session import checkpoint_root
 
 END_OF_TEXT = 2
 SEGMENT_TOKENS = 2_000_000
 SEGMENTS_PER_FILE = 8
+#: Bytes of text encoded at a time; the more, the more pieces repeat.
+ENCODE_BYTES = 12 << 20
 _MAGIC = b"DACSEG01"
 _BLOCK = 64  # bytes of a bitmap per directory entry
 _NO_ID = np.iinfo(np.int64).min
 _EXACT = tb.byte_weights(41)
-#: Bytes that can follow a space without belonging to a white-space character.
-_SOLID = np.zeros(256, dtype=bool)
-_SOLID[0x21:0x7F] = _SOLID[0xC3:] = True
-_SOLID[[0xE1, 0xE2, 0xE3]] = False
+
+
+def _byte_table(*ranges: tuple[int, int]) -> np.ndarray:
+    table = np.zeros(256, dtype=bool)
+    for low, high in ranges:
+        table[low : high + 1] = True
+    return table
+
+
+_LETTER = _byte_table((0x41, 0x5A), (0x61, 0x7A))
+_VISIBLE = _byte_table((0x21, 0x7E))
+_PUNCTUATION = _VISIBLE & ~_LETTER & ~_byte_table((0x30, 0x39))
+#: First bytes of characters that are surely not white space.
+_SOLID = _VISIBLE | _byte_table((0xC3, 0xE0), (0xE4, 0xF4))
+#: Second bytes of the Latin-1 letters, which all start with C3; the other two are signs.
+_LATIN = _byte_table((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF))
+#: The character that byte-level vocabularies write for each byte.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_NAMES = "".join(chr(b if b in _PRINTED else 0x100 + b - sum(p < b for p in _PRINTED)) for b in range(256))
 
 
 @dataclass
@@ -82,6 +101,15 @@ class AddressableCodes:
             at = rank
         return out
 
+    def decode(self) -> np.ndarray:
+        """All ids in order, level by level and without look-ups."""
+        out = self.levels[0][0].astype(np.uint32)
+        into = np.arange(len(out))
+        for level, (_, bitmap, _) in enumerate(self.levels[:-1], 1):
+            into = into[np.unpackbits(bitmap, count=len(into), bitorder="little").astype(bool)]
+            out[into] |= self.levels[level][0].astype(np.uint32) << np.uint32(8 * level)
+        return out
+
 
 def pack_segment(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One segment: magic, array sizes, then doc ids, document ends and the levels."""
@@ -111,62 +139,65 @@ def unpack_segments(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, Ad
 class PieceEncoder:
     """Token ids of many texts, with each distinct piece of text encoded once.
 
-    The tokenizer never joins text across a space that a visible character follows, so a text may be
-    cut there. The pieces seen so far are remembered by hash, up to ``remembered`` of them.
+    Byte-level tokenizers of this kind first part a text into runs of letters, digits or signs, each
+    with the space before it. So it may be cut before a space that a visible character follows, between
+    a letter and a sign, and after a lone line break. A piece that is one run of letters goes
+    straight to the tokenizer's model. Up to ``remembered`` pieces are kept by their hash.
     """
 
     def __init__(self, tokenizer: Tokenizer, remembered: int = 1_500_000):
         self.tokenizer, self.remembered = tokenizer, remembered
-        self.token_bytes = np.zeros(tokenizer.get_vocab_size() + 1, dtype=np.int64)
-        for token, number in tokenizer.get_vocab().items():
-            self.token_bytes[number] = len(token)
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
         self.first = self.count = np.zeros(0, dtype=np.int64)
-        self.pool: list[np.ndarray] = []
-        self.pooled = 0
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        spaced = data[starts] == 0x20
-        raw, ids, counts = data.tobytes(), [], []
-        for lone in np.flatnonzero(~spaced).tolist():
-            counts.append(raw[starts[lone] : ends[lone]].decode())
-        lone_ids = self._encode(counts)
-        ids, counts = lone_ids, [np.array([len(x) for x in lone_ids], dtype=np.int64)]
-        order = np.flatnonzero(spaced)
-        for a in range(0, len(order), 4096):  # joined pieces cost one call; token lengths part them again
-            part = order[a : a + 4096]
-            joined = b"".join([raw[s:e] for s, e in zip(starts[part].tolist(), ends[part].tolist(), strict=True)])
-            found = self._encode([joined.decode()])[0]
-            reached = np.cumsum(self.token_bytes[found])
-            upto = np.searchsorted(reached, np.cumsum(ends[part] - starts[part])) + 1
-            ids.append(found)
-            counts.append(np.diff(upto, prepend=0))
-        count = np.concatenate(counts)
-        first = self.pooled + np.cumsum(count) - count
-        self.pool = [np.concatenate([*self.pool, *ids])]
-        self.pooled = len(self.pool[0])
-        known = np.concatenate([self.known, hashes[np.concatenate([np.flatnonzero(~spaced), order])]])
-        sort = np.argsort(known)
-        self.known = known[sort]
-        self.first, self.count = np.concatenate([self.first, first])[sort], np.concatenate([self.count, count])[sort]
+        self.pool = np.zeros(0, dtype=np.uint32)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, raw: bytes, starts: np.ndarray, ends: np.ndarray, one_run: np.ndarray, hashes: np.ndarray) -> None:
+        """Encode new pieces, whose hashes ascend, and remember their ids."""
+        ids: list[list[int]] = [[]] * len(starts)
+        tokenize = self.tokenizer.model.tokenize
+        bounds = list(zip(starts.tolist(), ends.tolist(), strict=True))
+        for i in np.flatnonzero(one_run).tolist():
+            ids[i] = [t.id for t in tokenize(codecs.charmap_decode(raw[slice(*bounds[i])], "strict", _BYTE_NAMES)[0])]
+        others = np.flatnonzero(~one_run).tolist()
+        for i, found in zip(others, self._encode([raw[slice(*bounds[i])].decode() for i in others]), strict=True):
+            ids[i] = found
+        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        place = np.searchsorted(self.known, hashes)
+        self.first = np.insert(self.first, place, len(self.pool) + np.cumsum(count) - count)
+        self.count, self.known = np.insert(self.count, place, count), np.insert(self.known, place, hashes)
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(count.sum()))])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a buffer, and how many each text has."""
+        raw = data.tobytes()
+        if any(token in raw for token in self.special):  # special tokens are found before any cut
+            ids = self._encode([raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids], dtype=np.int64)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        letter, solid = _LETTER[data], _SOLID[data]
         cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[:-2] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+        cut[: len(data) - 1] = (data[:-1] == 0x20) & solid[1:]
+        cut[1:-1] |= letter[:-1] & _PUNCTUATION[data[1:]]
+        cut[2:-1] |= _VISIBLE[data[:-2]] & (data[1:-1] == 0x0A) & solid[2:]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
+        latin = (data[:-1] == 0xC3) & _LATIN[data[1:]]
+        letter[:-1] |= latin
+        letter[1:] |= latin
+        letters = np.concatenate(([0], np.cumsum(letter, dtype=np.int32)))[cuts]
         starts, ends = cuts[:-1], cuts[1:]
-        hashes = tb.span_hashes(data, starts, ends, _EXACT)
-        distinct, where, piece = np.unique(hashes, return_index=True, return_inverse=True)
+        one_run = np.diff(letters) == ends - starts - (data[starts] == 0x20)
+        one_run &= ends - starts > (data[starts] == 0x20)
+
+        distinct, where, piece = np.unique(tb.piece_hashes(data, cuts, _EXACT), return_index=True, return_inverse=True)
         if len(self.known) > self.remembered:
             self._forget()
         at = np.searchsorted(self.known, distinct)
@@ -174,11 +205,12 @@ class PieceEncoder:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != distinct[inside]
         if new.any():
-            self._learn(data, starts[where[new]], ends[where[new]], distinct[new])
+            learned = where[new]
+            self._learn(raw, starts[learned], ends[learned], one_run[learned], distinct[new])
             at = np.searchsorted(self.known, distinct)
         first, count = self.first[at][piece], self.count[at][piece]
         total = np.concatenate(([0], np.cumsum(count)))
-        ids = self.pool[0][np.repeat(first - total[:-1], count) + np.arange(total[-1])]
+        ids = self.pool[np.repeat(first - total[:-1], count) + np.arange(total[-1])]
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
 
@@ -202,7 +234,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             doc_ids = np.asarray(batch.column(0).fill_null(_NO_ID))
-            for a, b, data, offsets in tb.slices(batch.column(1)):
+            for a, b, data, offsets in tb.slices(batch.column(1), ENCODE_BYTES):
                 ids, counts = encoder.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 held.append((doc_ids[a:b], counts + 1, ids))
@@ -225,7 +257,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for number, (doc_ids, ends, codes) in enumerate(unpack_segments(content.as_py())):
                     starts = np.concatenate(([0], ends[:-1]))
-                    ids = codes.take(np.arange(ends[-1])).astype("<u4")
+                    ids = codes.decode().astype("<u4")
                     sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                     n = len(ends)
                     yield pa.RecordBatch.from_arrays(
@@ -235,7 +267,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     )
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    stored = files.mapInArrow(read, "file string, segment int, doc_id long, local long, n_tokens long, ids_crc32 long")
+    stored = kept(files.mapInArrow(read, "file string, segment int, doc_id long, local long, n_tokens long, ids_crc32 long"))
     # one row per segment, that is per two million tokens
     segments = stored.groupBy("file", "segment").agg(F.min("doc_id").alias("lowest"), F.sum("n_tokens").alias("tokens"))
     order = Window.orderBy(F.col("lowest").asc_nulls_first(), "file", "segment").rowsBetween(Window.unboundedPreceding, -1)
