@@ -5,6 +5,8 @@ from tessera.functions.columns import (
     exact_sum,
     hour_text,
     is_finite,
+    money_parts,
+    money_total,
     month_text,
     normalised_label,
     parse_number_text,
@@ -19,6 +21,8 @@ __all__ = [
     "exact_sum",
     "hour_text",
     "is_finite",
+    "money_parts",
+    "money_total",
     "month_text",
     "normalised_label",
     "parse_number_text",

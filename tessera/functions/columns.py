@@ -13,18 +13,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
+from pyspark.sql.window import WindowSpec
 
 # Plain decimal text: optional sign, digits with an optional fraction, surrounding white space.
 PLAIN_DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # Text a double cast reads: a plain decimal, or the special values NaN and (signed) Infinity.
 NUMBER_TEXT_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)|NaN|[+-]?Infinity)\s*$"
 # Timestamp text in the canonical layout: zero-padded fields, hour 00-23, minute and second 00-59.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Money is summed as an exact decimal and only then turned into a double, so a total does not
-# depend on how rows were split across tasks.
+# depend on how rows were split across tasks. Amounts from EXACT_BELOW on, infinities and NaN are
+# added as doubles: ten trillion smaller amounts still fit the decimal.
 MONEY = DecimalType(38, 10)
+EXACT_BELOW = 1e15
 
 
 def _col(c: str | Column) -> Column:
@@ -104,9 +107,28 @@ def normalised_label(c: str | Column) -> Column:
     return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a money column, computed exactly as a decimal and returned as a double."""
-    return F.sum(_col(c).cast(MONEY)).cast("double")
+def money_parts(c: str | Column) -> tuple[Column, Column]:
+    """A money column as an exact decimal and, for amounts that do not fit it, as a double.
+
+    One of the two is null, so each can be summed on its own and no finite amount raises.
+    """
+    c = _col(c).cast("double")
+    fits = F.abs(c) < EXACT_BELOW
+    return F.when(fits, c).cast(MONEY), F.when(~fits, c)
+
+
+def money_total(exact: Column, large: Column) -> Column:
+    """The double that two summed :func:`money_parts` make; null if both are null."""
+    return F.when(large.isNull(), exact.cast("double")).otherwise(large + F.coalesce(exact.cast("double"), F.lit(0.0)))
+
+
+def exact_sum(c: str | Column, over: WindowSpec | None = None) -> Column:
+    """Sum of a money column as a double, exact however the rows are split; ``over`` a window if given.
+
+    Like a plain sum it skips nulls, and one NaN makes it NaN.
+    """
+    sums = [F.sum(part) for part in money_parts(c)]
+    return money_total(*[s if over is None else s.over(over) for s in sums])
 
 
 def seeded_bucket(key: str | Column, seed: int, buckets: int = 100) -> Column:

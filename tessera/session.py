@@ -1,14 +1,15 @@
 """Session-level locations: where jobs write tables, models and checkpoints.
 
 Jobs never hard-code a folder. They take the output root from the session setting
-``spark.tessera.outputDir`` and fall back to ``spark.sql.warehouse.dir``; both are
-shared locations on a cluster. Streaming and lineage-cutting checkpoints live under
-``spark.checkpoint.dir`` when the cluster names one.
+``spark.tessera.outputDir`` and fall back to ``spark.sql.warehouse.dir``; both must be
+shared locations on a cluster. Lineage-cutting checkpoints live under ``spark.checkpoint.dir`` when
+the cluster names one; a stream keeps its checkpoint inside its output.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,14 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def output_path(spark: SparkSession, job: str, table: str) -> str:
-    """Folder of one table written by one job."""
-    return _join(output_root(spark), job, table)
+def output_path(spark: SparkSession, job: str, table: str, data_dir: str) -> str:
+    """Folder of one table written by one job over the input tables in ``data_dir``.
+
+    The folder is named after the input, so runs over different data never overwrite each other,
+    while a rerun over the same data replaces its earlier output.
+    """
+    source = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return _join(output_root(spark), job, source, table)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,11 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def stream_checkpoint(spark: SparkSession, job: str) -> str:
-    """Checkpoint folder of one streaming job."""
-    return _join(checkpoint_root(spark), "streams", job)
-
-
 def run_timestamp() -> _dt.datetime:
     """One wall-clock instant per run, stamped on every audit column of that run.
 

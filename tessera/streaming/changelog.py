@@ -39,9 +39,17 @@ class _ChangeLog:
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Write the changes of one micro-batch (idempotent for a replayed batch id).
 
+        Fails if the log already holds a later batch: then the stream has lost its checkpoint and
+        would count its whole input a second time.
+
         The changes are held and counted first, then merged without a shuffle into files of
         about ``ROWS_PER_FILE`` rows, instead of one small file per shuffle partition.
         """
+        if not self.changes().filter(F.col(BATCH_COLUMN) > batch_id).isEmpty():
+            raise RuntimeError(
+                f"{self.path} has batches after {batch_id}: its stream checkpoint is lost or belongs to another "
+                "output; restore the checkpoint, or start over with an empty output folder"
+            )
         folder = posixpath.join(self.path, f"{BATCH_COLUMN}={batch_id}")
         held = changes.persist(StorageLevel.MEMORY_AND_DISK)
         try:

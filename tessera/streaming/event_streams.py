@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions import MONEY
+from tessera.functions import MONEY, money_parts
 from tessera.operators.quality import quarantine
 from tessera.plans.events import PIPELINE_VERSION, SOURCE_FILE, checked_events
 from tessera.sources import SCHEMAS
@@ -33,10 +33,10 @@ SILVER_SCHEMA = (
     "event_ts timestamp_ntz, cleaned_at timestamp"
 )
 USER_DELTA_SCHEMA = (
-    "user_id string, purchases decimal(38,10), purchase_count bigint, refunds decimal(38,10), "
-    "refund_count bigint, purchase_rows bigint"
+    "user_id string, purchases decimal(38,10), large_purchases double, purchase_count bigint, "
+    "refunds decimal(38,10), large_refunds double, refund_count bigint, purchase_rows bigint"
 )
-PRODUCT_DELTA_SCHEMA = "product string, revenue decimal(38,10), order_count bigint, purchase_rows bigint"
+PRODUCT_DELTA_SCHEMA = "product string, revenue decimal(38,10), large_revenue double, order_count bigint, purchase_rows bigint"
 BRONZE_SCHEMA = f"{RAW_SCHEMA}, ingested_at timestamp, source_file string, pipeline_version string"
 QUARANTINE_SCHEMA = f"{RAW_SCHEMA}, rejection_reason string, quarantined_at timestamp"
 AVAILABLE_NOW = {"availableNow": True}
@@ -100,51 +100,61 @@ class SilverTables:
 
     def user_gold(self) -> DataFrame:
         """Per user with a purchase: purchases, refunds and net spend, highest net first."""
-        sums = self.users.read(["purchases", "purchase_count", "refunds", "refund_count", "purchase_rows"])
+        sums = self.users.read(
+            ["purchases", "large_purchases", "purchase_count", "refunds", "large_refunds", "refund_count", "purchase_rows"]
+        )
+        total = lambda exact, large: exact.cast("double") + large
+        p, r, large_p, large_r = (F.col(c) for c in ("purchases", "refunds", "large_purchases", "large_refunds"))
         return (
             sums.filter(F.col("purchase_rows") > 0)
             .select(
                 "user_id",
-                F.col("purchases").cast("double").alias("total_purchases"),
+                total(p, large_p).alias("total_purchases"),
                 "purchase_count",
-                F.col("refunds").cast("double").alias("total_refunds"),
+                total(r, large_r).alias("total_refunds"),
                 "refund_count",
-                (F.col("purchases") - F.col("refunds")).cast("double").alias("net_spend"),
+                total(p - r, large_p - large_r).alias("net_spend"),
             )
             .orderBy(F.col("net_spend").desc())
         )
 
     def product_gold(self) -> DataFrame:
         """Per product over purchases: revenue, order count and mean price, top revenue first."""
-        sums = self.products.read(["revenue", "order_count", "purchase_rows"])
+        sums = self.products.read(["revenue", "large_revenue", "order_count", "purchase_rows"])
+        revenue = F.col("revenue").cast("double") + F.col("large_revenue")
         return (
             sums.filter(F.col("purchase_rows") > 0)
             .select(
                 "product",
-                F.col("revenue").cast("double").alias("total_revenue"),
+                revenue.alias("total_revenue"),
                 "order_count",
-                (F.col("revenue").cast("double") / F.col("purchase_rows")).alias("avg_price"),
+                (revenue / F.col("purchase_rows")).alias("avg_price"),
             )
             .orderBy(F.col("total_revenue").desc())
         )
 
 
+def _amount_delta(amount: Column, name: str) -> list[Column]:
+    """Columns ``<name>`` and ``large_<name>``: the exact and the oversized part of an amount, 0 if none."""
+    exact, large = money_parts(amount)
+    return [F.coalesce(exact, F.lit(0).cast(MONEY)).alias(name), F.coalesce(large, F.lit(0.0)).alias(f"large_{name}")]
+
+
 def _user_contributions(rows: DataFrame, sign: int) -> DataFrame:
     is_p, is_r = F.col("event_type") == "purchase", F.col("event_type") == "refund"
     has_id = F.col("event_id").isNotNull()
-    zero = F.lit(0).cast(MONEY)
 
-    def amount(cond: Column) -> Column:
-        return F.when(cond, (F.col("amount") * sign).cast(MONEY)).otherwise(zero)
+    def amount(cond: Column, name: str) -> list[Column]:
+        return _amount_delta(F.when(cond, F.col("amount") * sign), name)
 
     def count(cond: Column) -> Column:
         return F.when(cond, F.lit(sign)).otherwise(F.lit(0)).cast("bigint")
 
     return rows.filter(is_p | is_r).select(
         "user_id",
-        amount(is_p).alias("purchases"),
+        *amount(is_p, "purchases"),
         count(is_p & has_id).alias("purchase_count"),
-        amount(is_r).alias("refunds"),
+        *amount(is_r, "refunds"),
         count(is_r & has_id).alias("refund_count"),
         count(is_p).alias("purchase_rows"),
     )
@@ -154,7 +164,7 @@ def _product_contributions(rows: DataFrame, sign: int) -> DataFrame:
     purchases = rows.filter(F.col("event_type") == "purchase")
     return purchases.select(
         "product",
-        (F.col("amount") * sign).cast(MONEY).alias("revenue"),
+        *_amount_delta(F.col("amount") * sign, "revenue"),
         F.when(F.col("event_id").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("order_count"),
         F.lit(sign).cast("bigint").alias("purchase_rows"),
     )

@@ -48,12 +48,12 @@ def test_strict_timestamp(spark):
     got = _one_col(
         spark,
         ["2024-01-05 10:44:41", "2024-1-5 10:44:41", "2024-02-30 10:00:00", "2024-01-05T10:44:41Z",
-         "2024-01-05", "2024-01-05 10:44:41 ", "not-a-timestamp", None, "2024-02-29 23:59:59"],
+         "2024-01-05", "2024-01-05 10:44:41 ", "2024-01-05 10:44:41\n", "not-a-timestamp", None, "2024-02-29 23:59:59"],
         parse_strict_timestamp,
     )
     assert got[0] == dt.datetime(2024, 1, 5, 10, 44, 41)
-    assert got[1:8] == [None] * 7
-    assert got[8] == dt.datetime(2024, 2, 29, 23, 59, 59)
+    assert got[1:9] == [None] * 8
+    assert got[9] == dt.datetime(2024, 2, 29, 23, 59, 59)
 
 
 def test_strict_timestamp_keeps_wall_clock_in_any_session_zone(spark):

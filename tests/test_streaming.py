@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.quality import net_spend
 from tessera.plans import events
 from tessera.sources import SCHEMAS, table_path
 from tessera.streaming import event_streams as es
@@ -136,18 +137,58 @@ def test_change_logs_merge_on_read_and_replay_idempotently(spark, scratch):
     assert dict(map(tuple, summed.read(["n"]).collect())) == {"a": 1, None: 1}
 
 
-def test_recreated_output_restarts_from_a_fresh_checkpoint(spark, scratch):
+def test_removed_output_starts_over(spark, scratch):
+    """The checkpoint lies in the output, so neither outlives the other."""
     from tessera.streaming.common import locations
 
     data_dir = os.path.join(data_root(), "sf0.001")
     rows = events.raw_events(spark, data_dir).count()
-    first_output, first_checkpoint = locations(spark, "stream_bronze_events", data_dir)
+    output, checkpoint = locations(spark, "stream_bronze_events", data_dir)
+    assert checkpoint.startswith(output) and es.stream_bronze_events(spark, data_dir).count() == rows
+    shutil.rmtree(output.replace("file:", ""))  # the test removes the output it made
     assert es.stream_bronze_events(spark, data_dir).count() == rows
-    assert locations(spark, "stream_bronze_events", data_dir) == (first_output, first_checkpoint)
-    shutil.rmtree(first_output.replace("file:", ""))  # the test removes the output it made
-    again = es.stream_bronze_events(spark, data_dir)
-    assert again.count() == rows
-    assert locations(spark, "stream_bronze_events", data_dir)[1] != first_checkpoint
+
+
+def test_lost_checkpoint_is_refused_instead_of_counting_twice(spark, scratch, staged):
+    data_dir, raw_files, _ = staged
+    root = tempfile.mkdtemp(dir=scratch)
+    source = os.path.join(root, "src")
+    os.makedirs(source)
+    tables = es.SilverTables(spark, os.path.join(root, "out"))
+    _feed(raw_files, source, 2)
+    stream = lambda: table_stream(spark, source, SCHEMAS["raw_events"], max_files_per_trigger=1)
+    run_until_caught_up(es.start_silver(stream(), tables, os.path.join(root, "ck")))
+    before = rows_of_spark(tables.user_gold())
+    with pytest.raises(Exception, match="checkpoint is lost"):
+        run_until_caught_up(es.start_silver(stream(), tables, os.path.join(root, "another")))
+    assert rows_of_spark(tables.user_gold()) == before
+
+
+def test_records_of_a_late_file_still_count(spark, scratch):
+    """A file with older arrivals is processed after a newer one."""
+    root = tempfile.mkdtemp(dir=scratch)
+    source = os.path.join(root, "src")
+    windows = ls.window_table(spark, os.path.join(root, "out"))
+    log = lambda i, day: (i, "web-01", "ERROR", f"2024-01-0{day} 10:00:00", f"2024-01-0{day} 10:00:05", 10)
+    for batch in ([log(1, 5), log(2, 5)], [log(3, 2), log(4, 2), log(2, 5)]):
+        rows = spark.createDataFrame(batch, "log_id bigint, server string, level string, logged_at string, received_at string, response_time_ms bigint")
+        rows.withColumn("received_at", F.to_timestamp_ntz("received_at")).withColumn("message", F.lit("m")).coalesce(1).write.mode("append").parquet(source)
+        stream = table_stream(spark, source, SCHEMAS["server_logs"])
+        run_until_caught_up(ls.start_error_windows(stream, windows, os.path.join(root, "ck")))
+    assert {r.window_start[:10]: r.error_count for r in windows.read().collect()} == {"2024-01-05": 2, "2024-01-02": 2}
+
+
+def test_one_huge_amount_does_not_stop_the_stream(spark, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    source = os.path.join(root, "src")
+    rows = [("E1", "U1", "purchase", "p", "1e3", "2024-01-01 00:00:00"), ("E2", "U1", "purchase", "p", "1" + "0" * 29, "2024-01-01 00:00:00"),
+            ("E3", "U2", "purchase", "q", "0.10", "2024-01-01 00:00:00"), ("E4", "U2", "refund", "q", "0.30", "2024-01-01 00:00:00")]
+    spark.createDataFrame(rows, SCHEMAS["raw_events"]).write.parquet(source)
+    tables = es.SilverTables(spark, os.path.join(root, "out"))
+    run_until_caught_up(es.start_silver(table_stream(spark, source, SCHEMAS["raw_events"]), tables, os.path.join(root, "ck")))
+    streamed = {r.user_id: r.net_spend for r in tables.user_gold().collect()}
+    batch = {r.user_id: r.net_spend for r in net_spend(events.silver_from_raw(spark.read.parquet(source))).collect()}
+    assert streamed == batch == {"U1": 1e29, "U2": -0.2}
 
 
 def test_streamed_layers_equal_batch_layers_on_odd_rows(spark):
