@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import money_parts, money_total
+
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -71,19 +73,21 @@ def salted_sum(
     """Two-stage sum for skewed keys: by (key, salt), then by key.
 
     The salt lives in its own column, so keys containing ``_`` or ``-`` stay whole and a null
-    key stays its own group. Sums are exact decimals, so the result equals the plain grouped
+    key stays its own group. Money is summed exactly, so the result equals the plain grouped
     sum whatever the bucket count. ``extra`` adds more additive measures (counts) that are
     combined the same way.
     """
     keys = _keys(keys)
     extra = extra or {}
+    exact, large = money_parts(value)
     first = df.withColumn("_salt", salt_column(df, buckets)).groupBy(*keys, "_salt").agg(
-        F.sum(F.col(value).cast("decimal(38,10)")).alias("_partial"),
+        F.sum(exact).alias("_exact"),
+        F.sum(large).alias("_large"),
         *[expr.alias(name) for name, expr in extra.items()],
     )
     return first.groupBy(*keys).agg(
         *[F.sum(name).alias(name) for name in extra],
-        F.sum("_partial").cast("double").alias(total_name),
+        money_total(F.sum("_exact"), F.sum("_large")).alias(total_name),
     )
 
 

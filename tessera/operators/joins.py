@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregate import salt_column
+
 # Lookups up to this many rows are broadcast: a few narrow columns stay in the tens of MB, cheap
 # to ship to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 250_000
@@ -37,3 +39,25 @@ def enrich(
     """
     side = F.broadcast(lookup) if has_at_most(lookup, max_broadcast_rows) else lookup
     return facts.join(side, on=on, how=how)
+
+
+def frequent_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Non-null keys that hold at least ``share`` of all rows: never more than ``1 / share`` keys."""
+    rows = df.agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.join(F.broadcast(rows), F.col("_n") >= F.col("_rows") * share).select(key)
+
+
+def salted_join(large: DataFrame, other: DataFrame, key: str, buckets: int = 15, share: float = 0.001) -> DataFrame:
+    """Inner equi-join of two large tables in which a few values of ``key`` hold most rows of ``large``.
+
+    The rows of a frequent key are spread over ``buckets`` salts, and only that key's rows in
+    ``other`` are repeated, once per salt. The result equals the plain join whatever the number of
+    buckets; null keys match nothing. The key appears once, first.
+    """
+    hot = F.broadcast(frequent_keys(large, key, share).withColumn("_hot", F.lit(True)))
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salt = F.when(F.col("_hot"), salt_column(large, buckets)).otherwise(0)
+    left = large.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
+    right = other.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+    return left.join(right, [key, "_salt"]).drop("_salt")

@@ -11,34 +11,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def hash_partition_of(keys: Sequence[str], partitions: int) -> Column:
-    """The partition ``repartition(partitions, *keys)`` sends a row to.
+def partition_profile(df: DataFrame, partitions: int, keys: str | Sequence[str]) -> DataFrame:
+    """Rows per (partition, key) after hash-partitioning by ``keys`` into ``partitions``.
 
-    Spark's hash partitioning places a row at ``pmod(murmur3(keys), partitions)``, the same
-    Murmur3 hash that ``hash()`` exposes, so the placement can be computed where rows are.
-    """
-    return F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(partitions)).cast("int")
-
-
-def partition_profile(
-    df: DataFrame, partitions: int, keys: str | Sequence[str], physical: bool = False
-) -> DataFrame:
-    """Rows per (partition, key) when hash-partitioning by ``keys`` into ``partitions``.
-
-    Equal keys (null included) land together. By default the placement is computed from the
-    partitioning hash and counted with map-side combining, so profiling a huge table does not
-    move it. With ``physical=True`` the rows are really repartitioned and the id is read with
-    ``spark_partition_id()`` where the rows sit, before any grouping; both give the same rows.
+    The rows are really partitioned, and each partition's id is read where its rows sit. Equal keys
+    (null included) land together, so a key that holds most rows fills one task: that is what the
+    profile shows. Only the key columns are moved.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if physical:
-        placed = df.repartition(partitions, *keys).withColumn("partition", F.spark_partition_id())
-    else:
-        placed = df.withColumn("partition", hash_partition_of(keys, partitions))
+    placed = df.select(*keys).repartition(partitions, *keys).withColumn("partition", F.spark_partition_id())
     return placed.groupBy("partition", *keys).agg(F.count(F.lit(1)).alias("row_count"))
 
 

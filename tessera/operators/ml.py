@@ -46,15 +46,8 @@ def frequency_index(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    parts = [
-        df.groupBy(F.col(f).alias("value")).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(f).alias("feature"), "value", "row_count"
-        )
-        for f in features
-    ]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])
+    counts = df.select(F.inline(values)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("row_count"))
     w = Window.partitionBy("feature").orderBy(F.col("row_count").desc(), F.col("value").asc())
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 

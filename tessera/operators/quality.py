@@ -21,8 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import MONEY, is_finite, parse_number_text, parse_strict_timestamp
-from tessera.functions.columns import exact_sum
+from tessera.functions import exact_sum, is_finite, parse_number_text, parse_strict_timestamp
 
 RAW_EVENT_COLUMNS = ["event_id", "user_id", "event_type", "product", "amount", "event_ts"]
 
@@ -165,32 +164,34 @@ def net_spend(
     """Gold per entity: purchases, refunds and net spend in one conditional aggregate (no join).
 
     Kinds match exactly; other kinds are ignored. Counts take rows with a non-null event id.
-    Entities without a purchase are absent unless ``include_refund_only``. Highest net first.
+    Entities without a purchase are absent unless ``include_refund_only``. The rows have no order.
     """
     is_p, is_r = F.col(kind) == purchase, F.col(kind) == refund
     has_id = F.col("event_id").isNotNull()
-    zero = F.lit(0).cast(MONEY)
+    spent, returned = F.when(is_p, F.col(amount)), F.when(is_r, F.col(amount))
+    total = lambda c: F.coalesce(exact_sum(c), F.lit(0.0))
     grouped = (
         silver.filter(F.col(kind).isin(purchase, refund))
         .groupBy(entity)
         .agg(
-            F.coalesce(F.sum(F.when(is_p, F.col(amount).cast(MONEY))), zero).alias("_p"),
+            total(spent).alias("total_purchases"),
             F.count_if(is_p & has_id).alias("purchase_count"),
-            F.coalesce(F.sum(F.when(is_r, F.col(amount).cast(MONEY))), zero).alias("_r"),
+            total(returned).alias("total_refunds"),
             F.count_if(is_r & has_id).alias("refund_count"),
             F.count_if(is_p).alias("_purchase_rows"),
+            total(F.coalesce(spent, -returned)).alias("net_spend"),
         )
     )
     if not include_refund_only:
         grouped = grouped.filter(F.col("_purchase_rows") > 0)
     return grouped.select(
         entity,
-        F.col("_p").cast("double").alias("total_purchases"),
+        "total_purchases",
         "purchase_count",
-        F.col("_r").cast("double").alias("total_refunds"),
+        "total_refunds",
         "refund_count",
-        (F.col("_p") - F.col("_r")).cast("double").alias("net_spend"),
-    ).orderBy(F.col("net_spend").desc())
+        "net_spend",
+    )
 
 
 def product_performance(
@@ -200,7 +201,7 @@ def product_performance(
     amount: str = "amount",
     purchase: str = "purchase",
 ) -> DataFrame:
-    """Gold per product over purchases only: revenue, order count and mean price; top revenue first."""
+    """Gold per product over purchases only: revenue, order count and mean price, in no order."""
     return (
         silver.filter(F.col(kind) == purchase)
         .groupBy(product)
@@ -209,5 +210,4 @@ def product_performance(
             F.count("event_id").alias("order_count"),
             (exact_sum(amount) / F.count(amount)).alias("avg_price"),
         )
-        .orderBy(F.col("total_revenue").desc())
     )

@@ -105,9 +105,7 @@ def running_total(
         .orderBy(period)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return df.withColumn(
-        total_name, F.sum(F.col(value).cast("decimal(38,10)")).over(w).cast("double")
-    )
+    return df.withColumn(total_name, exact_sum(value, over=w))
 
 
 def top_k_per_group(
@@ -134,3 +132,19 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_name: str = "
     """
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(position_name, F.row_number().over(Window.orderBy(*order)))
+
+
+def spells(df: DataFrame, key: str, within: str, start: str, end: str, gap_seconds: int, measures: dict[str, Column]) -> DataFrame:
+    """Runs of rows per ``key`` that lie at most ``gap_seconds`` apart: first start, last end, summed measures.
+
+    Rows are ordered within each (``key``, ``within``) only; call it again over its result without
+    ``within`` to join runs across those borders. A row starts a new run when it starts more than the
+    gap after all rows before it have ended.
+    """
+    order = Window.partitionBy(key, within).orderBy(start, end)
+    ended = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = ended.isNull() | (F.timestamp_diff("SECOND", ended, F.col(start)) > gap_seconds)
+    numbered = df.withColumn("_new", new.cast("int")).withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, within, "_run").agg(
+        F.min(start).alias(start), F.max(end).alias(end), *[m.alias(name) for name, m in measures.items()]
+    ).drop("_run")

@@ -10,11 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_sum, is_finite, month_text
-from tessera.functions.columns import MONEY
 from tessera.operators.aggregate import (
     duplicate_count,
     key_conflicts,
@@ -231,13 +230,13 @@ FROM product_catalogue c GROUP BY product HAVING count(*) >= 2
 def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw feed unchanged with ``ingested_at``, ``source_file`` and ``pipeline_version``."""
     bronze = land(raw_events(spark, data_dir), SOURCE_FILE, PIPELINE_VERSION, run_timestamp())
-    return write_table(bronze, output_path(spark, "bronze_events", "bronze"))
+    return write_table(bronze, output_path(spark, "bronze_events", "bronze", data_dir))
 
 
 def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing validation with raw values, the first failing rule and ``quarantined_at``."""
     rejected = quarantine(checked_events(raw_events(spark, data_dir)), run_timestamp())
-    return write_table(rejected, output_path(spark, "quarantined_events", "quarantine"))
+    return write_table(rejected, output_path(spark, "quarantined_events", "quarantine", data_dir))
 
 
 def duplicate_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +255,7 @@ FROM checked WHERE rejection_reason IS NULL
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid typed events, one per event id, with a fixed survivor so reruns agree."""
     silver = silver_from_raw(raw_events(spark, data_dir))
-    return write_table(silver, output_path(spark, "silver_events", "silver"))
+    return write_table(silver, output_path(spark, "silver_events", "silver", data_dir))
 
 
 def silver_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +277,7 @@ SELECT count(*) AS silver_rows, count(*) >= 5 AS passed FROM silver
 def user_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold per user with a purchase: purchases, refunds and net spend, highest net first."""
     gold = net_spend(silver_from_raw(raw_events(spark, data_dir)))
-    return write_table(gold, output_path(spark, "user_net_spend", "gold_users")).orderBy(
+    return write_table(gold, output_path(spark, "user_net_spend", "gold_users", data_dir)).orderBy(
         F.col("net_spend").desc()
     )
 
@@ -311,7 +310,7 @@ USER_NET_SPEND_ALL_USERS_SQL = _net_spend_sql("count(*) > 0")
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold per product over purchases: revenue, order count and mean price, top revenue first."""
     gold = product_gold(silver_from_raw(raw_events(spark, data_dir)))
-    return write_table(gold, output_path(spark, "product_performance", "gold_products")).orderBy(
+    return write_table(gold, output_path(spark, "product_performance", "gold_products", data_dir)).orderBy(
         F.col("total_revenue").desc()
     )
 
@@ -327,7 +326,7 @@ def enriched_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver events (refunds included) with catalogue category and brand; unlisted dropped."""
     catalogue = read_table(spark, data_dir, "product_catalogue")
     enriched = enriched_events(silver_from_raw(raw_events(spark, data_dir)), catalogue)
-    return write_table(enriched, output_path(spark, "enriched_silver_events", "enriched"))
+    return write_table(enriched, output_path(spark, "enriched_silver_events", "enriched", data_dir))
 
 
 ENRICHED_SILVER_EVENTS_SQL = SILVER_PREFIX + """
@@ -377,12 +376,12 @@ def category_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     enriched = enrich(silver, catalogue, "product")
     is_p, is_r = F.col("event_type") == "purchase", F.col("event_type") == "refund"
-    zero = F.lit(0).cast(MONEY)
+    total = lambda kind: F.coalesce(exact_sum(F.when(kind, F.col("amount"))), F.lit(0.0))
     sums = enriched.groupBy("category").agg(
         F.count_if(is_p).alias("purchase_count"),
         F.count_if(is_r).alias("refund_count"),
-        F.coalesce(F.sum(F.when(is_p, F.col("amount").cast(MONEY))), zero).cast("double").alias("purchase_amount"),
-        F.coalesce(F.sum(F.when(is_r, F.col("amount").cast(MONEY))), zero).cast("double").alias("refund_amount"),
+        total(is_p).alias("purchase_amount"),
+        total(is_r).alias("refund_amount"),
     )
     return sums.withColumn(
         "refund_rate",
@@ -426,6 +425,67 @@ SELECT user_id, month, net_spend,
 FROM monthly
 """
 
+
+def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new buyers who purchase again in later months. Purchases are reduced to one row per
+    user and month first, so a user with very many purchases weighs no more than others."""
+    months = 12 * F.year("event_ts") + F.month("event_ts") - 1
+    active = (
+        silver_from_raw(raw_events(spark, data_dir)).where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull())
+        .select("user_id", months.alias("month")).distinct()
+    )
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    counts = active.withColumn("cohort", cohort).groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    users = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_users", users).select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        F.col("months_since").cast("int"), "active_users", "cohort_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
+PURCHASE_COHORT_RETENTION_SQL = SILVER_PREFIX + """
+, active AS (SELECT DISTINCT user_id, date_trunc('month', event_ts) AS month FROM silver WHERE event_type = 'purchase' AND user_id IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM cohorts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS active_users, cohort_users, count(*) / cohort_users AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_users
+"""
+
+
+def refund_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the latest earlier purchase of the same user and product, if there is one.
+
+    Purchases and refunds of a user and product are put in time order together, and each refund
+    takes the last purchase before it: one sort, and no pairs of refunds and purchases.
+    """
+    silver = silver_from_raw(raw_events(spark, data_dir))
+    known = F.col("user_id").isNotNull() & F.col("product").isNotNull()
+    is_refund = F.col("event_type") == "refund"
+    events = silver.where(is_refund | (F.col("event_type") == "purchase") & known)
+    purchase = F.when(~is_refund, F.struct("event_id", "amount", "event_ts"))
+    # at the same time purchases come first, the greatest id last
+    order = [F.col("event_ts"), is_refund, F.col("event_id").asc_nulls_first()]
+    before = Window.partitionBy("user_id", "product").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("found", F.last(purchase, ignorenulls=True).over(before)).where(is_refund).select(
+        "event_id", "user_id", "product", F.col("amount").alias("refund_amount"), F.col("event_ts").alias("refund_ts"),
+        F.col("found.event_id").alias("purchase_event_id"), F.col("found.amount").alias("purchase_amount"), F.col("found.event_ts").alias("purchase_ts"),
+    )
+
+
+REFUND_PURCHASE_MATCH_SQL = SILVER_PREFIX + """
+, pairs AS (
+  SELECT r.*, p.event_id AS purchase_event_id, p.amount AS purchase_amount, p.event_ts AS purchase_ts,
+         row_number() OVER (PARTITION BY r.event_id ORDER BY p.event_ts DESC NULLS LAST, p.event_id DESC NULLS LAST) AS place
+  FROM silver r LEFT JOIN silver p
+    ON p.event_type = 'purchase' AND p.user_id = r.user_id AND p.product = r.product AND p.event_ts <= r.event_ts
+  WHERE r.event_type = 'refund')
+SELECT event_id, user_id, product, amount AS refund_amount, event_ts AS refund_ts, purchase_event_id, purchase_amount, purchase_ts
+FROM pairs WHERE place = 1
+"""
+
 SALT_BUCKETS = 15
 
 
@@ -455,32 +515,30 @@ FROM silver WHERE event_type = 'purchase' GROUP BY user_id
 AUDIT_SCHEMA = "measure string, row_count bigint"
 
 
-def run_medallion(spark: SparkSession, raw: DataFrame, catalogue: DataFrame, job: str) -> DataFrame:
+def run_medallion(spark: SparkSession, raw: DataFrame, catalogue: DataFrame, job: str, data_dir: str) -> DataFrame:
     """Bronze, quarantine, silver, gate, gold and enrichment in one run; returns the audit.
 
     Each layer is written once and read back, so later layers scan files instead of
     recomputing the chain (and survive lost executors). One run timestamp stamps every audit
     column. If silver has fewer than five rows the gate raises before any gold is written.
-    Every output is overwritten on rerun.
+    A rerun of ``job`` over the same ``data_dir`` overwrites every output.
     """
     at = run_timestamp()
-    bronze = write_table(land(raw, SOURCE_FILE, PIPELINE_VERSION, at), output_path(spark, job, "bronze"))
+    bronze = write_table(land(raw, SOURCE_FILE, PIPELINE_VERSION, at), output_path(spark, job, "bronze", data_dir))
     checked = checked_events(bronze)
-    rejected = write_table(quarantine(checked, at), output_path(spark, job, "quarantine"))
-    silver = write_table(silver_from_raw(bronze, at), output_path(spark, job, "silver"))
+    rejected = write_table(quarantine(checked, at), output_path(spark, job, "quarantine", data_dir))
+    silver = write_table(silver_from_raw(bronze, at), output_path(spark, job, "silver", data_dir))
 
     silver_rows = require_min_rows(silver, MIN_SILVER_ROWS)
-    users = write_table(net_spend(silver), output_path(spark, job, "gold_users"))
-    products = write_table(product_gold(silver), output_path(spark, job, "gold_products"))
-    enriched = write_table(enriched_events(silver, catalogue), output_path(spark, job, "enriched"))
+    users = write_table(net_spend(silver), output_path(spark, job, "gold_users", data_dir))
+    products = write_table(product_gold(silver), output_path(spark, job, "gold_products", data_dir))
+    enriched = write_table(enriched_events(silver, catalogue), output_path(spark, job, "enriched", data_dir))
 
     by_reason = dict(rejected.groupBy("rejection_reason").count().collect())
-    bronze_rows = bronze.count()
-    quarantined = sum(by_reason.values())
-    counts = [("bronze", bronze_rows)]
+    counts = [("bronze", bronze.count())]
     counts += [(f"quarantine_{r}", by_reason.get(r, 0)) for r in REJECTION_REASONS]
     counts += [
-        ("duplicate", bronze_rows - quarantined - silver_rows),
+        ("duplicate", duplicate_count(checked, "event_id", where=F.col("rejection_reason").isNull()).first()[0]),
         ("silver", silver_rows),
         ("gold_users", users.count()),
         ("gold_products", products.count()),
@@ -496,6 +554,7 @@ def medallion_events(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_events(spark, data_dir),
         read_table(spark, data_dir, "product_catalogue"),
         "medallion_events",
+        data_dir,
     )
 
 

@@ -8,15 +8,13 @@ seeded MD5 bucket of the order id, so it never depends on partitioning.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import seeded_bucket
@@ -82,8 +80,7 @@ def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the classifier trained on the orders in ``data_dir``."""
-    digest = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, "return_model", f"model-{digest}")
+    return output_path(spark, "return_model", "model", data_dir)
 
 
 def return_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +170,18 @@ def fit_on(train: DataFrame) -> PipelineModel:
         return fit_classifier(rows, CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
 
 
+def _fingerprint(rows: DataFrame) -> DataFrame:
+    """One row that changes whenever the set of rows does."""
+    return rows.agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"))
+
+
 def train_and_save(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fit the classifier on training orders and save it, replacing any earlier model."""
-    model = fit_on(training_rows(spark, data_dir))
+    """Fit the classifier on training orders and save it with a fingerprint of them, replacing any
+    earlier model."""
+    train = training_rows(spark, data_dir)
+    model = fit_on(train)
     model.write().overwrite().save(model_path(spark, data_dir))
+    write_table(_fingerprint(train), output_path(spark, "return_model", "trained_on", data_dir))
     return model
 
 
@@ -212,12 +217,14 @@ def return_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved classifier; trained and saved first when no model folder exists yet."""
+    """The saved classifier; trained and saved first when there is none for these very orders."""
     try:
-        return PipelineModel.load(model_path(spark, data_dir))
-    except AnalysisException:  # no saved model for these orders yet
+        known = spark.read.parquet(output_path(spark, "return_model", "trained_on", data_dir)).first()
+    except AnalysisException:  # nothing saved yet
+        known = None
+    if known != _fingerprint(training_rows(spark, data_dir)).first():
         train_and_save(spark, data_dir)
-        return PipelineModel.load(model_path(spark, data_dir))
+    return PipelineModel.load(model_path(spark, data_dir))
 
 
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,27 +238,30 @@ def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score(model, new_orders(spark, data_dir), NUMERIC).select(
         "order_id", "category", "probability", "prediction"
     )
-    return write_table(scored, output_path(spark, "score_new_orders", "scored_orders"))
+    return write_table(scored, output_path(spark, "score_new_orders", "scored_orders", data_dir))
 
 
 def order_return_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit, evaluate on held-out orders, save, reload and score new orders in one run."""
-    orders = split_orders(return_orders(spark, data_dir))
-    train, test = usable(orders, "train"), usable(orders, "test")
-    model = fit_on(train)
-    path = output_path(spark, "order_return_model_job", "model")
+    with materialized(split_orders(return_orders(spark, data_dir)), FIT_ROWS_PER_PARTITION) as orders:
+        return _model_job(spark, data_dir, usable(orders, "train"), usable(orders, "test"))
+
+
+def _model_job(spark: SparkSession, data_dir: str, train: DataFrame, test: DataFrame) -> DataFrame:
+    model = fit_classifier(train, CATEGORICAL, NUMERIC, LABEL, MAX_ITER, REG_PARAM)
+    path = output_path(spark, "order_return_model_job", "model", data_dir)
     model.write().overwrite().save(path)
 
     predictions = score(model, test, NUMERIC)
     auc = exact_auc(predictions, LABEL)
-    acc = predictions.agg(accuracy(LABEL)).first()[0]
+    test_rows, acc = predictions.agg(F.count(F.lit(1)), accuracy(LABEL)).first()
 
     reloaded = PipelineModel.load(path)
     scored = score(reloaded, new_orders(spark, data_dir), NUMERIC).select(
         "order_id", "category", "probability", "prediction"
     )
-    scored = write_table(scored, output_path(spark, "order_return_model_job", "scored_orders"))
-    row = (train.count(), test.count(), auc, acc, scored.count())
+    scored = write_table(scored, output_path(spark, "order_return_model_job", "scored_orders", data_dir))
+    row = (train.count(), test_rows, auc, acc, scored.count())
     return spark.createDataFrame(
         [row], "train_rows bigint, test_rows bigint, auc double, accuracy double, scored_rows bigint"
     )
@@ -283,6 +293,7 @@ def _cross_validate(spark: SparkSession, train: DataFrame) -> DataFrame:
         estimatorParamMaps=grid,
         evaluator=evaluator,
         foldCol="fold",
+        parallelism=len(CV_REG_PARAMS),
         seed=SEED,
     )
     fitted = cv.fit(train)
@@ -313,3 +324,82 @@ def return_gbt_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [("gbt", GBT_TREES, auc, acc)], "model string, trees int, auc double, accuracy double"
     )
+
+
+# --------------------------------------------------------------------------- drift of new orders
+
+#: Width of the value ranges whose counts are accumulated first.
+DRIFT_CELL = 10.0
+
+
+def _greatest_gap(values: DataFrame) -> DataFrame:
+    """Per feature, the greatest difference between the shares of known and new values at most x.
+
+    ``values`` has feature, value, known and new (row counts). Counts are accumulated over ranges of
+    values first and within each range after that, so no task orders all values of a feature.
+    """
+    cells = values.withColumn("cell", F.floor(F.col("value") / DRIFT_CELL))
+    ranges = cells.groupBy("feature", "cell").agg(F.sum("known").alias("known"), F.sum("new").alias("new"))
+    before = Window.partitionBy("feature").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("feature")
+    ranges = ranges.select(
+        "feature", "cell", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("known", "new")],
+        *[F.sum(c).over(whole).alias(f"{c}_all") for c in ("known", "new")],
+    )
+    upto = Window.partitionBy("feature", "cell").orderBy("value")
+    share = lambda c: F.try_divide(F.sum(c).over(upto) + F.col(f"{c}_before"), F.col(f"{c}_all"))
+    gaps = cells.join(ranges, ["feature", "cell"]).select("feature", F.abs(share("known") - share("new")).alias("gap"))
+    return gaps.groupBy("feature").agg(F.max("gap").alias("distance"))
+
+
+def new_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature, how far new orders differ from the known ones: nulls, unseen values, distribution."""
+    sides = return_orders(spark, data_dir).distinct().withColumn("side", F.lit("known")).unionByName(
+        new_orders(spark, data_dir).withColumn("side", F.lit("new"))
+    )
+    number = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("label"), F.lit(None).cast("double").alias("value")) for c in CATEGORICAL]
+    cells += [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("string").alias("label"), number(c).alias("value")) for c in NUMERIC]
+    on = lambda side: F.count_if(F.col("side") == side).alias(side)
+    counts = sides.select("side", F.inline(F.array(*cells))).groupBy("feature", "label", "value").agg(on("known"), on("new"))
+
+    given = F.col("label").isNotNull() | F.col("value").isNotNull()
+    total = lambda c, where=None: F.coalesce(F.sum(F.when(where, F.col(c)) if where is not None else F.col(c)), F.lit(0))
+    features = counts.groupBy("feature").agg(
+        *[F.try_divide(total(c, ~given), total(c)).alias(f"{c}_null_share") for c in ("known", "new")],
+        *[total(c, given).alias(f"{c}_given") for c in ("known", "new")],
+        F.min(F.when(F.col("known") > 0, F.col("value"))).alias("low"), F.max(F.when(F.col("known") > 0, F.col("value"))).alias("high"),
+    )
+    judged = counts.where(given).join(F.broadcast(features), "feature")
+    outside = F.when(F.col("label").isNotNull(), F.col("known") == 0).otherwise((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
+    share = lambda c: F.try_divide(F.col(c), F.col(f"{c}_given"))
+    seen = judged.groupBy("feature").agg(
+        F.when((F.first("new_given") > 0) & (F.first("known_given") > 0), total("new", outside) / F.first("new_given")).alias("unseen_share"),
+        (F.sum(F.abs(share("known") - share("new"))) / 2).alias("spread"),
+    )
+    gaps = _greatest_gap(counts.where("value is not null").select("feature", "value", "known", "new"))
+    return features.join(seen, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", "known_null_share", "new_null_share", "unseen_share",
+        F.when(F.col("feature").isin(CATEGORICAL), F.col("spread")).otherwise(F.col("distance")).alias("distance"),
+    )
+
+
+def _drift_sql(feature: str) -> str:
+    value = f"CASE WHEN isnan(CAST({feature} AS DOUBLE)) THEN NULL ELSE {feature} END" if feature in NUMERIC else feature
+    sides = f"""WITH k AS (SELECT {value} AS v FROM (SELECT DISTINCT * FROM return_orders)), n AS (SELECT {value} AS v FROM new_orders)"""
+    if feature in NUMERIC:
+        unseen = "v < (SELECT min(v) FROM k) OR v > (SELECT max(v) FROM k)"
+        distance = """max(abs((SELECT count(*) FROM k WHERE k.v <= x.v) / (SELECT count(v) FROM k)
+                            - (SELECT count(*) FROM n WHERE n.v <= x.v) / (SELECT count(v) FROM n)))"""
+    else:
+        unseen = "v NOT IN (SELECT v FROM k WHERE v IS NOT NULL)"
+        distance = """sum(abs((SELECT count(*) FROM k WHERE k.v = x.v) / (SELECT count(v) FROM k)
+                            - (SELECT count(*) FROM n WHERE n.v = x.v) / (SELECT count(v) FROM n))) / 2"""
+    return f"""SELECT * FROM ({sides}
+SELECT '{feature}' AS feature, (SELECT 1 - count(v) / count(*) FROM k) AS known_null_share, (SELECT 1 - count(v) / count(*) FROM n) AS new_null_share,
+  (SELECT count(*) FILTER (WHERE {unseen}) / count(*) FROM n WHERE v IS NOT NULL) AS unseen_share,
+  (SELECT {distance} FROM (SELECT v FROM k WHERE v IS NOT NULL UNION SELECT v FROM n WHERE v IS NOT NULL) x) AS distance)
+"""
+
+
+NEW_ORDER_DRIFT_SQL = " UNION ALL ".join(map(_drift_sql, [*CATEGORICAL, *NUMERIC]))

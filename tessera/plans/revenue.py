@@ -30,11 +30,7 @@ def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash-partition bookings by region into ten partitions; rows per (partition, region).
-
-    The placement is computed from Spark's partitioning hash, so the profile costs one
-    aggregate instead of moving every booking (90% of them into a single partition).
-    """
+    """Hash-partition bookings by region into ten partitions; rows per (partition, region)."""
     return partition_profile(region_revenue(spark, data_dir), PROFILE_PARTITIONS, "region").select(
         F.col("partition").cast("int"), "region", "row_count"
     )
@@ -47,7 +43,7 @@ def write_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     No sort is added: the task writing the dominant region already holds most of the table,
     and sorting it there would only add a spill-heavy external sort.
     """
-    path = output_path(spark, "write_revenue_by_region", "revenue_by_region")
+    path = output_path(spark, "write_revenue_by_region", "revenue_by_region", data_dir)
     write_clustered(region_revenue(spark, data_dir), path, OUTPUT_FILES, "region")
     return spark.read.parquet(path)
 

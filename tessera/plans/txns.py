@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import MONEY, parse_plain_decimal, signed_amount
+from tessera.functions import exact_sum, parse_plain_decimal, signed_amount
 from tessera.functions.unpack import unpack_delimited
 from tessera.operators.layout import write_table
 from tessera.session import output_path
@@ -75,7 +75,7 @@ def txn_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = parsed.filter(F.col("net_effect").isNull()).select(
         "txn_id", "customer_id", "raw_description", reason.alias("reason")
     )
-    return write_table(rejects, output_path(spark, "txn_parse_rejects", "rejects"))
+    return write_table(rejects, output_path(spark, "txn_parse_rejects", "rejects", data_dir))
 
 
 TXN_PARSE_REJECTS_SQL = PARSED_TXNS_CTE + """
@@ -92,7 +92,7 @@ def unique_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _money_total(c) -> F.Column:
-    return F.coalesce(F.sum(c.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
 def category_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ SCHEMAS: dict[str, str] = {
         "revenue_id bigint, region string, product_id string, revenue double, "
         "booked_at timestamp_ntz"
     ),
+    "revenue_payments": "payment_id bigint, revenue_id bigint, amount double, method string, paid_at timestamp_ntz",
     "txn_feed": "txn_id string, customer_id string, raw_description string",
     "rep_sales": "employee_id string, region string, month string, sales_amount double",
     "region_managers": "region string, regional_manager string",

@@ -114,3 +114,26 @@ def test_model_weights_follow_the_frequency_index(spark, data_dir):
         expected += [f"{feature}={v}" for _, v in values[:-1]]
     expected += returns.NUMERIC + ["intercept"]
     assert [r.feature for r in returns.return_model_train(spark, data_dir).collect()] == expected
+
+
+def test_chosen_penalty_has_the_best_mean_auc(spark):
+    rows = returns.return_cross_validation(spark, os.path.join(data_root(), "sf0.01")).collect()
+    assert [r.reg_param for r in rows] == returns.CV_REG_PARAMS
+    assert [r.mean_auc for r in rows if r.chosen] == [max(r.mean_auc for r in rows)]
+
+
+def test_boosted_trees_rank_held_out_orders(spark):
+    row = returns.return_gbt_model(spark, os.path.join(data_root(), "sf0.01")).first()
+    assert row.auc >= 0.65 and 0.5 < row.accuracy <= 1
+
+
+def test_changed_orders_are_not_scored_by_an_older_model(spark, scratch):
+    import tempfile
+
+    data_dir = tempfile.mkdtemp(dir=scratch)
+    orders = returns.return_orders(spark, os.path.join(data_root(), "sf0.01"))
+    slopes = []
+    for labels in (F.col("returned"), 1 - F.col("returned")):
+        orders.withColumn("returned", labels).write.mode("overwrite").parquet(os.path.join(data_dir, "return_orders.parquet"))
+        slopes.append(returns.load_or_train(spark, data_dir).stages[-1].coefficients[-1])
+    assert slopes[0] * slopes[1] < 0

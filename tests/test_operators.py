@@ -15,7 +15,7 @@ from tessera.operators.aggregate import (
     null_profile,
     salted_sum,
 )
-from tessera.operators.joins import enrich, has_at_most
+from tessera.operators.joins import enrich, frequent_keys, has_at_most, salted_join
 from tessera.operators.layout import materialized, partition_profile, write_clustered
 from tessera.operators.windows import (
     period_change,
@@ -25,9 +25,10 @@ from tessera.operators.windows import (
     top_k_per_group,
     with_group_total,
 )
+from tessera.functions import exact_sum
 from tessera.sources.generated import hot_key, modulo_key, range_table
 
-# Made-up server log rows: three servers, four ERROR records.
+# Sample server log rows: three servers, four ERROR records.
 LOGS = [
     ("web-01", "ERROR", 512),
     ("web-02", "INFO", 128),
@@ -38,7 +39,7 @@ LOGS = [
     ("web-01", "INFO", 256),
 ]
 
-# Made-up monthly sales: two reps in North, one in South, three months each.
+# Sample monthly sales: two reps in North, one in South, three months each.
 SALES = [
     ("E001", "North", "2024-01", 15000.0),
     ("E001", "North", "2024-02", 18000.0),
@@ -156,9 +157,9 @@ def test_key_conflicts(spark):
 
 def test_enrich_inner_drops_and_left_keeps_unlisted(spark):
     facts = spark.createDataFrame([("North", 1), ("South", 2), ("West", 3), (None, 4)], "region string, v int")
-    lookup = spark.createDataFrame([("North", "Priya"), ("South", "Daniel"), ("South", "Ana")], "region string, m string")
+    lookup = spark.createDataFrame([("North", "Okoro"), ("South", "Lindqvist"), ("South", "Mbeki")], "region string, m string")
     inner = sorted((r.region, r.v, r.m) for r in enrich(facts, lookup, "region").collect())
-    assert inner == [("North", 1, "Priya"), ("South", 2, "Ana"), ("South", 2, "Daniel")]
+    assert inner == [("North", 1, "Okoro"), ("South", 2, "Lindqvist"), ("South", 2, "Mbeki")]
     left = enrich(facts, lookup, "region", how="left")
     assert left.columns[0] == "region" and left.count() == 5
     assert "BroadcastHashJoin" in left._jdf.queryExecution().executedPlan().toString()
@@ -170,8 +171,6 @@ def test_partition_profile_places_each_key_in_one_partition(spark):
     prof = partition_profile(df, 10, "k").collect()
     assert len(prof) == 10 and all(0 <= r.partition < 10 for r in prof)
     assert sorted(r.row_count for r in prof) == [5000] * 10
-    physical = partition_profile(df, 10, "k", physical=True).collect()
-    assert sorted(map(tuple, prof)) == sorted(map(tuple, physical))
     assert df.repartition(10, "k").coalesce(5).rdd.getNumPartitions() == 5
 
 
@@ -223,3 +222,22 @@ def test_materialized_merges_near_empty_partitions(spark):
         assert held.rdd.getNumPartitions() == 3 and held.count() == 1000
     with materialized(df) as held:
         assert held.rdd.getNumPartitions() == 50
+
+
+def test_money_sums_take_any_amount(spark):
+    rows = [("a", 0.1), ("a", 0.2), ("a", None), ("b", 1e29), ("b", 1.5), ("c", float("nan")), ("c", 1.0), ("d", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    plain = df.groupBy("k").agg(exact_sum("v").alias("t"))
+    for totals in (plain, salted_sum(df, "k", "v", "t", buckets=3).select("k", "t")):
+        got = dict(map(tuple, totals.collect()))
+        assert got["a"] == 0.3 and got["b"] == 1e29 and got["c"] != got["c"] and got["d"] is None
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    """One key holds most rows, and null keys match nothing."""
+    large = spark.createDataFrame([(1 if i % 3 else i % 40, i) for i in range(900)] + [(None, -1)], "k int, v int")
+    other = spark.createDataFrame([(k, f"n{k}") for k in range(30)] + [(1, "again"), (None, "x")], "k int, name string")
+    plain = sorted(map(tuple, large.join(other, "k").collect()))
+    for buckets in (1, 15):
+        assert sorted(map(tuple, salted_join(large, other, "k", buckets, share=0.1).collect())) == plain
+    assert [r.k for r in frequent_keys(large, "k", 0.1).collect()] == [1]
