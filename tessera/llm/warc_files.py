@@ -8,6 +8,7 @@ reports the bytes in between as a gap.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import posixpath
 import re
@@ -29,6 +30,7 @@ RECORDS_PER_FILE = 4000
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
+_CHUNK, _MEMBER_BYTES = 1 << 16, 1 << 23
 _RECORD_ID = re.compile(r"<urn:page:(-?\d+)>")
 
 
@@ -62,6 +64,8 @@ def _record_at(content: bytes, start: int) -> Record:
     head = content.find(b"\r\n\r\n", start)
     if head < 0:
         return Record(start, start, "unfinished header")
+    if _VERSION.search(content, version.end(), head):
+        return Record(start, start, "header runs into the next record")
     headers = _headers(content[version.end() : head])
     length = headers.get("content-length", "")
     if not length.isdecimal():
@@ -102,39 +106,60 @@ def _plain_records(content: bytes) -> Iterator[Record]:
         at = next_start
 
 
+def _unpack_member(content: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """Contents and end of the gzip member that starts at a byte, and what is wrong with it."""
+    member, parts, at = zlib.decompressobj(31), [], start
+    try:
+        while not member.eof and at < len(content):
+            parts.append(member.decompress(content[at : at + _CHUNK]))
+            at = min(at + _CHUNK, len(content))
+    except zlib.error:
+        return b"", start, "damaged gzip member"
+    return b"".join(parts), at - len(member.unused_data), None if member.eof else "cut gzip member"
+
+
+def _opens_record(content: memoryview, start: int) -> bool:
+    """Whether a gzip member that starts a record begins here."""
+    try:
+        return bool(_VERSION.match(zlib.decompressobj(31).decompress(content[start : start + 1024], 64)))
+    except zlib.error:
+        return False
+
+
 def read_records(content: bytes) -> Iterator[Record]:
     """All sound records of a plain or member-wise gzipped archive, and the gaps between them."""
     if not content.startswith(_GZIP) and (_VERSION.search(content) or _GZIP not in content):
         yield from _plain_records(content)
         return
-    at = 0
+    at, view = 0, memoryview(content)
     while at < len(content):
-        member = zlib.decompressobj(31)
-        try:
-            plain = member.decompress(content[at:])
-            problem = None if member.eof else "cut gzip member"
-        except zlib.error:
-            problem = "damaged gzip member"
+        plain, end, problem = _unpack_member(view, at)
         if problem:
-            found = content.find(_GZIP, at + 1)
-            while found >= 0 and not _opens(content, found):
-                found = content.find(_GZIP, found + 1)
-            end = found if found >= 0 else len(content)
+            end = content.find(_GZIP, at + 1)
+            while end >= 0 and not _opens_record(view, end):
+                end = content.find(_GZIP, end + 1)
+            end = end if end >= 0 else len(content)
             yield Record(at, end, problem)
         else:
-            end = len(content) - len(member.unused_data)
+            while end < len(content) and not _opens_record(view, end):  # a very long record goes on
+                more, next_end, problem = _unpack_member(view, end)
+                if problem:
+                    break
+                plain, end = plain + more, next_end
             for record in _plain_records(plain):
                 record.start, record.end = at, end
                 yield record
         at = end
 
 
-def _opens(content: bytes, start: int) -> bool:
-    """Whether a gzip member that starts a record begins here."""
-    try:
-        return bool(_VERSION.match(zlib.decompressobj(31).decompress(content[start : start + 65536], 64)))
-    except zlib.error:
-        return False
+def _pack_member(record: bytes) -> bytes:
+    """A record as gzip members, without the last byte, which is always zero.
+
+    That byte belongs to the length of the last member, so a long record ends in a member of its own.
+    """
+    head = len(record) // _MEMBER_BYTES * _MEMBER_BYTES
+    first = gzip.compress(record[:head], mtime=0) if head else b""
+    return first + gzip.compress(record[head:], mtime=0)[:-1]
 
 
 def _lines(*lines: Column | str) -> Column:
@@ -147,7 +172,7 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Write one record per row of page_id, url and html; ``path`` must not exist.
+    """Write one record per row of page_id, url and html, each packed on its own; ``path`` must not exist.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page_id is a
     response and the others revisit it. A null html is empty. Line breaks in an url are dropped. Rows
@@ -179,9 +204,16 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISI
         ),
         F.col("block"),
     )
-    records = rows.join(stored, F.col("digest") == F.col("same"), "left").withColumn("revisit", revisit).withColumn("block", block).select(record)
-    # the text writer's line separator is what closes a record
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records = rows.join(stored, F.col("digest") == F.col("same"), "left").withColumn("revisit", revisit).withColumn("block", block)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [_pack_member(r.as_py().encode() + b"\r\n\r\n") for r in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["member"])
+
+    # a binary value cast to string keeps its bytes; the writer's line separator is a member's last byte
+    members = records.select(record.alias("record")).mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def _page(name: str | None) -> int | None:
