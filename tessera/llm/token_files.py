@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -214,6 +215,12 @@ class PieceEncoder:
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> PieceEncoder:
+    """The encoder of a tokenizer, shared by all tasks that a worker process runs."""
+    return PieceEncoder(Tokenizer.from_str(definition))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_TEXT, segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Encode every whole text, close each document with ``end_id``, and write files in doc_id order.
 
@@ -224,7 +231,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = PieceEncoder(Tokenizer.from_str(definition.value))
+        encoder = _encoder(definition.value)
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:
