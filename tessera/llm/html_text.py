@@ -38,6 +38,14 @@ _INLINE = frozenset((
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
 ))
+#: Opening tags that cannot stand in a drawing, so that one that is still open ends before them, except in the
+#: drawing's elements that hold markup of the page.
+_ENDS_DRAWING = frozenset((
+    "b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4",
+    "h5", "h6", "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small",
+    "span", "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var",
+))
+_HOLDS_MARKUP = frozenset(("foreignobject", "desc", "title"))
 #: An opening tag of these closes an open element of the same name in the same container.
 _CLOSES_ITSELF = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 _CONTAINERS = frozenset(("ul", "ol", "dl", "table", "div", "article", "section", "main", "aside", "body", "blockquote"))
@@ -50,6 +58,27 @@ class Block:
     link_chars: int
 
 
+def _drawing_end(page: str, at: int, around: list[str]) -> int:
+    """Where the svg element whose content starts at ``at`` ends: after its closing tag, or if that is missing,
+    before the first tag that belongs to the page; ``around`` are the elements open there."""
+    inside = ["svg"]
+    for tag in _TOKEN.finditer(page, at):
+        name = (tag[2] or "").lower()
+        if tag[1]:
+            if name in inside:
+                while inside.pop() != name:
+                    pass
+                if not inside:
+                    return tag.end()
+            elif name in around or name in _INLINE:
+                return tag.start()
+        elif name in _ENDS_DRAWING and _HOLDS_MARKUP.isdisjoint(inside):
+            return tag.start()
+        elif name and name not in _VOID and not tag[3].endswith("/"):
+            inside.append(name)
+    return len(page)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, white space made single and character references decoded."""
     found: list[Block] = []
@@ -79,7 +108,10 @@ def blocks_of(page: str) -> list[Block]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name in _HIDDEN and not tag[1]:
+        if name == "svg":  # unlike other hidden elements, it may close itself
+            if not tag[1] and not tag[3].endswith("/"):
+                at = _drawing_end(page, at, names)
+        elif name in _HIDDEN and not tag[1]:
             closing = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else len(page)
         elif name in _INLINE:

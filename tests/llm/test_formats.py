@@ -121,6 +121,15 @@ def test_blocks_follow_the_markup():
     assert blocks[4].link_chars == 1 and blocks[4].path[-1] == "li"
 
 
+def test_text_after_a_drawing_is_kept():
+    """Icons that close themselves, are closed, hold markup, or are never closed."""
+    texts = lambda page: [b.text for b in html_text.blocks_of(page)]
+    for icon in ('<svg class="i"/>', '<svg class="i" />', "<svg><title>t</title><path d='M0'/><text>no</text></svg>", "<svg><svg>a</svg><text>b</text></svg>",
+                 "<svg><foreignObject><p>no</p></foreignObject></svg>", "<svg class='i'><path d='M0'>"):
+        assert texts(f"<div><p>{icon}</p><p>one</p><p>two</p></div>") == ["one", "two"], icon
+        assert texts(f"<p>one</p><a>{icon}</a> two<p>three<svg></svg></p>") == ["one", "two", "three"], icon
+
+
 def test_labeller_finds_articles_in_layouts_not_seen(spark):
     rng = np.random.default_rng(99)
     pages = [html_text.training_page(rng) for _ in range(200)]
