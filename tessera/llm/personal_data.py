@@ -77,7 +77,8 @@ def base_spans(text: str) -> list[Span]:
 _WRITTEN_AT = re.compile(
     r"(?<![\w.%+-])[\w.%+-]{1,64}\x20?(?:\[at\]|\(at\)|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}"
     r"(?:\x20?(?:\[dot\]|\(dot\)|\x20dot\x20|\.)\x20?[A-Za-z0-9-]{2,63}){1,4}", re.IGNORECASE)
-_WRITTEN_HINTS = "[at]", "(at)", " dot "
+#: Every match of the pattern above holds one of these.
+_WRITTEN_HINTS = "[at]", "(at)", " at "
 _LOCAL_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?[\x20./-]{1,2}[0-9]{3,4}(?:[\x20.-][0-9]{2,5}){1,3}(?![\w-])")
 _LOOSE_CARD = re.compile(r"(?<![\w.+-])[0-9]{4}(?:[\x20./_-]{1,2}[0-9]{4}){3}(?![\w-])")
 
@@ -133,20 +134,22 @@ CONTEXT_CHARS = 30
 def candidate_spans(text: str, taken: list[Span]) -> list[tuple[Span, int]]:
     """Loosely matching spans that touch none of those taken, each with its votes as one number.
 
+    Numbers do not overlap each other, nor do addresses; but both are proposed in "call me at 415-555-0133. Thanks".
     The number has the kind and the votes as digits to base three and four, so there are few of them.
     """
     folded = text.lower()
     found = [Span(*m.span(), 0) for m in _WRITTEN_AT.finditer(text)] if any(hint in folded for hint in _WRITTEN_HINTS) else []
     if _DIGIT.search(text):
         found += [Span(*m.span(), 2) for m in _LOOSE_CARD.finditer(text)] + [Span(*m.span(), 3) for m in _LOCAL_NUMBER.finditer(text)]
-    free, ends = [], sorted(taken)
+    free, ends, reached = [], sorted(taken), {True: 0, False: 0}
     for span in sorted(found, key=lambda s: (s.start, -s.end, s.kind)):
-        if (not free or span.start >= free[-1][0].end) and not any(t.start < span.end and span.start < t.end for t in ends):
+        if span.start >= reached[span.kind == 0] and not any(t.start < span.end and span.start < t.end for t in ends):
             value, before = text[span.start : span.end], text[max(0, span.start - CONTEXT_CHARS) : span.start]
             votes = span.kind
             for labeler in LABELERS:
                 votes = votes * 3 + labeler(span.kind, value, before) + 1
             free.append((span, votes))
+            reached[span.kind == 0] = span.end
     return free
 
 

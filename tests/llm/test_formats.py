@@ -45,6 +45,17 @@ def test_labelers_add_written_out_values(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_every_written_address_is_a_candidate(spark):
+    """Made-up addresses, each alone in its text."""
+    found = lambda text: [text[s.start : s.end] for s, _ in personal_data.candidate_spans(text, [])]
+    for address in ("jane at example [dot] com", "jane at example(dot)com", "jane AT example dot com", "jane at example.com", "jane[at]example.com", "jane (at) example (DOT) com"):
+        assert found(f"Mail {address}") == [address]
+    assert "415-555-0133" in found("Call me at 415-555-0133. Thanks")
+    texts = ["Mail jane at example [dot] com", "Call me at 415-555-0133. Thanks", "We met at noon. Then we left."] * 30
+    spans = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(documents(spark, [*enumerate(texts)])).collect()}
+    assert [spans[i] for i in range(3)] == [["jane at example [dot] com"], ["415-555-0133"], []]
+
+
 def test_estimated_reliability_tells_a_careful_labeler_from_a_careless_one():
     rng = np.random.default_rng(2)
     truth = rng.random(4000) < 0.5
