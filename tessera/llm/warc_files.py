@@ -8,6 +8,7 @@ reports the bytes in between as a gap.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import posixpath
@@ -32,6 +33,8 @@ _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _CHUNK, _MEMBER_BYTES = 1 << 16, 1 << 23
 _RECORD_ID = re.compile(r"<urn:page:(-?\d+)>")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+_ALGORITHMS = frozenset(("md5", "sha1", "sha256", "sha384", "sha512"))
 
 
 @dataclass
@@ -52,8 +55,31 @@ def _headers(lines: bytes) -> dict[str, str]:
 
 
 def _digest_fails(stated: str | None, content: bytes) -> bool:
+    """Whether a digest in hex or base32 is not that of the content; other forms are not checked."""
     name, _, value = (stated or "").partition(":")
-    return name == "sha1" and len(value) == 40 and value != hashlib.sha1(content).hexdigest()
+    name, value = name.lower().replace("-", ""), value.rstrip("=")
+    if name not in _ALGORITHMS:
+        return False
+    digest = hashlib.new(name, content).digest()
+    in_hex, in_base32 = digest.hex(), base64.b32encode(digest).decode().rstrip("=")
+    return len(value) == len(in_hex) and value.lower() != in_hex or len(value) == len(in_base32) and value.upper() != in_base32
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body in chunked transfer coding."""
+    parts, at = [], 0
+    while (size := _CHUNK_SIZE.match(body, at)) and int(size[1], 16):
+        parts.append(body[size.end() : size.end() + int(size[1], 16)])
+        at = size.end() + int(size[1], 16) + 2
+    return b"".join(parts)
+
+
+def _payload_fails(record: Record) -> bool:
+    """Some writers take the digest of a chunked payload as it was sent, others that of its content."""
+    stated = record.headers.get("warc-payload-digest")
+    if not _digest_fails(stated, record.payload):
+        return False
+    return record.http.get("transfer-encoding", "").lower() != "chunked" or _digest_fails(stated, _joined_chunks(record.payload))
 
 
 def _record_at(content: bytes, start: int) -> Record:
@@ -82,7 +108,7 @@ def _record_at(content: bytes, start: int) -> Record:
         record.http = _headers(http)
     else:
         record.payload = block
-    if headers.get("warc-type") != "revisit" and _digest_fails(headers.get("warc-payload-digest"), record.payload):
+    if headers.get("warc-type") != "revisit" and _payload_fails(record):
         record.problem = "payload digest differs"
     return record
 

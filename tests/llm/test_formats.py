@@ -1,5 +1,6 @@
 """Personal data, token files, web archives and page text. All names, numbers and pages are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import os
@@ -125,6 +126,21 @@ def test_reader_recovers_after_damage():
     assert found(b"") == [] and not any(ok for ok, _ in found(b"nothing of the sort"))
 
 
+def test_damage_shows_in_digests_of_every_form():
+    """Made-up records; in the damaged ones a byte of the payload is flipped and the length stays."""
+    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %s\r\n\r\n"
+    base32, as_hex = (lambda d: base64.b32encode(d).decode()), bytes.hex
+    for name, form in (("sha1", base32), ("sha1", as_hex), ("SHA1", lambda d: d.hex().upper()), ("sha-256", base32), ("sha256", as_hex), ("md5", base32)):
+        stated = f"{name}:{form(hashlib.new(name.lower().replace('-', ''), b'some text').digest())}"
+        for coding, body in ((b"identity", b"some text"), (b"chunked", b"5\r\nsome \r\n4;x=y\r\ntext\r\n0\r\n\r\n")):
+            block = http % coding + body
+            head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: {stated}\r\nContent-Length: {len(block)}\r\n\r\n"
+            record = head.encode() + block + b"\r\n\r\n"
+            problems = lambda content: [r.problem for r in warc_files.read_records(content + archive_record("next"))]
+            assert problems(record) == [None, None]
+            assert problems(record.replace(b"text\r\n", b"tfxt\r\n")) == ["payload digest differs", None], stated
+
+
 def test_blocks_follow_the_markup():
     page = "<title>t</title><p>a <b>b</b>c<br>d&amp;e<p>f<ul><li>x<li><a href='>'>y</a></ul><script>var s='</p>'</script>tail<!-- no"
     blocks = html_text.blocks_of(page)
