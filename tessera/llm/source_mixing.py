@@ -9,6 +9,8 @@ takes the same ones.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import kept, read_table
+from tessera.session import checkpoint_root
 
 #: Words that the dynamic program fits; the budget before that is taken evenly over all lengths.
 EXACT_WORDS = 1 << 16
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def word_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and ``size``, the number of words in the whole text (null: 0)."""
+def word_sizes(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """doc_id, source, ``size``, the number of words in the whole text (null: 0), and the carried columns."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"), *carried)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -96,9 +99,9 @@ def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_counts(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 42
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 42, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target and ``copies``, how often the mix takes it.
+    """One row per document: doc_id, size, source_size, target, ``copies``, how often the mix takes it, and the carried columns.
 
     Lengths within a source are at most as many as its longest text has words, so one task per
     source can fit them. The documents of one length are cut by the leading byte of their hash
@@ -106,7 +109,7 @@ def mix_counts(
     length. Documents without words are never taken. Equal rows may share copies in any order.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
-    sizes = kept(word_sizes(docs).withColumn("draw", order).withColumn("cell", F.shiftright("draw", 56).cast("int")))
+    sizes = kept(word_sizes(docs, carried).withColumn("draw", order).withColumn("cell", F.shiftright("draw", 56).cast("int")))
     targets = source_targets(sizes, weights, share, most)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     targets = targets.withColumn("passes", F.least(passes, F.lit(most))).withColumn(
@@ -131,22 +134,22 @@ def mix_counts(
         sizes.withColumn("rank", F.row_number().over(drawn))
         .join(quotas, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")) & (F.col("cell") == F.col("part")))
         .select("doc_id", "size", "source_size", "target",
-                F.when(F.col("size") > 0, F.col("passes") + (F.col("rank") <= F.col("quota")).cast("long")).otherwise(0).alias("copies"))
+                F.when(F.col("size") > 0, F.col("passes") + (F.col("rank") <= F.col("quota")).cast("long")).otherwise(0).alias("copies"), *carried)
     )
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: every row of ``docs`` as often as it is taken, columns unchanged.
 
-    Rows with a null doc_id are left out. Of repeated rows with one doc_id, each is taken as
-    often as the most frequent of them.
+    Rows are written with a number of their own first. So each gets its own copies, also if its doc_id is null or repeated.
     """
-    copies = mix_counts(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    times = F.explode(F.sequence(F.lit(1), copies["taken_copies"].cast("int")))
-    return (
-        docs.join(copies, docs["doc_id"] == copies["taken_id"])
-        .select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), times.alias("time")).select("document.*")
-    )
+    path = posixpath.join(checkpoint_root(docs.sparkSession), "mix", uuid.uuid4().hex)
+    numbered = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(path)
+    stored = docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    copies = mix_counts(stored.select("document.doc_id", "document.source", "document.text", "row"), carried=["row"], **options)
+    taken = copies.where("copies > 0").select("row", "copies")
+    return stored.join(taken, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ def test_mix_meets_capped_targets(spark):
     assert source_mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_each_row_by_its_own_count(spark):
+    """Documents without a doc_id and with repeated ones, up to the target of their source."""
+    texts = [(None if i % 3 == 0 else i % 40, prose(i, 1 + i * 7 % 90)) for i in range(400)]
+    docs = documents(spark, texts, ["a", "a", "b", "b", None])
+    targets = {r.source: r.target for r in source_mixing.source_targets(source_mixing.word_sizes(docs), (5, 2, 1), 1.5, 2).collect()}
+    mixed = source_mixing.mix_documents(docs)
+    taken = {r.source: r.words for r in source_mixing.word_sizes(mixed).groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    assert taken.keys() == targets.keys() and all(abs(taken[s] - targets[s]) <= 1 for s in targets)
+    assert mixed.where("doc_id is null").count() > 0 and set(mixed.collect()) <= set(docs.collect())
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=60))
 def test_best_fit_never_overfills(lengths):
