@@ -17,7 +17,7 @@ import os
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -282,6 +282,47 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return stored.join(before, ["file", "segment"]).select("doc_id", (F.col("before") + F.col("local")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def read_tokens(spark: SparkSession, path: str, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+    """position and token_id of each token in the ranges (start, end exclusive), without decoding others.
+
+    Positions count the tokens of all documents, like ``start`` in ``read_token_files``.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                for number, (doc_ids, ends, _) in enumerate(unpack_segments(content.as_py())):
+                    lowest = next((int(i) for i in doc_ids if i != _NO_ID), None)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([file]), pa.array([number], pa.int32()), pa.array([lowest], pa.int64()), pa.array([int(ends[-1])])],
+                        ["file", "segment", "lowest", "tokens"],
+                    )
+
+    files = spark.read.format("binaryFile")
+    segments = files.load(path).select("path", "content").mapInArrow(measure, "file string, segment int, lowest long, tokens long").collect()
+    wanted: dict[str, dict[int, tuple[int, list[tuple[int, int]]]]] = {}
+    before = 0
+    for s in sorted(segments, key=lambda s: (s.lowest is not None, s.lowest or 0, s.file, s.segment)):
+        inside = [(max(a - before, 0), min(b - before, s.tokens)) for a, b in ranges if max(a, before) < min(b, before + s.tokens)]
+        if inside:
+            wanted.setdefault(s.file, {})[s.segment] = before, inside
+        before += s.tokens
+    if any(not 0 <= a <= b <= before for a, b in ranges):
+        raise ValueError(f"ranges must lie within the {before} stored tokens")
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                for number, (_, _, codes) in enumerate(unpack_segments(content.as_py())):
+                    if number in wanted[file]:
+                        first, inside = wanted[file][number]
+                        at = np.unique(np.concatenate([np.arange(a, b) for a, b in inside]))
+                        yield pa.RecordBatch.from_arrays([pa.array(first + at), pa.array(codes.take(at).astype(np.int64))], ["position", "token_id"])
+
+    schema = "position long, token_id long"
+    return files.load(sorted(wanted)).select("path", "content").mapInArrow(take, schema) if wanted else spark.createDataFrame([], schema)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents and return each document's place and checksum as read back.
 

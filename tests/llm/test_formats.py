@@ -81,11 +81,15 @@ def test_token_files_round_trip(spark, tmp_path):
         path = f"{tmp_path}/{segment_tokens}"
         token_files.write_token_files(documents(spark, texts), path, file, segment_tokens=segment_tokens)
         stored = {r.doc_id: tuple(r)[1:] for r in token_files.read_token_files(spark, path).collect()}
-        start, tokenizer = 0, Tokenizer.from_file(file)
+        start, tokenizer, every = 0, Tokenizer.from_file(file), []
         for i, text in sorted(texts):
             ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_OF_TEXT], dtype="<u4")
             assert stored[i] == (start, len(ids), zlib.crc32(ids))
             start += len(ids)
+            every += ids.tolist()
+        ranges = [(0, 3), (40, 260), (250, 270), (start - 1, start), (7, 7)]
+        got = {r.position: r.token_id for r in token_files.read_tokens(spark, path, ranges).collect()}
+        assert got == {i: every[i] for a, b in ranges for i in range(a, b)}
 
 
 def test_pages_round_trip_with_revisits(spark, tmp_path):
