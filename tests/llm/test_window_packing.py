@@ -1,6 +1,7 @@
 """Best-fit decreasing packing of tokenised documents."""
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ def _vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@cache
+def _encoder() -> wp.WordEncoder:
+    return wp.WordEncoder(Tokenizer.from_file(_vocabulary()))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=60))
 def test_each_piece_goes_to_the_fullest_window_with_room(lengths):
@@ -54,9 +60,9 @@ def test_windows_hold_every_token_once_with_little_padding(lengths, padding):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "B", "é", "É", "×", "é", "́", "'s", "1", "²", "Σ", "İ", "İ", ".", "-", "漢", " ", "\n", "\xa0", "\x1c", "\0", "<|endoftext|>", "<|EndOfText|>"]), max_size=12).map("".join), max_size=8))
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), max_size=8))
 def test_word_by_word_encoding_equals_the_tokenizer(texts):
-    encoder = wp.WordEncoder(Tokenizer.from_file(_vocabulary()))
+    encoder = _encoder()
     found = [encoder.encode(data, offsets) for _, _, data, offsets in tb.slices(pa.array(texts, pa.string()))]
     want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [int(n) for _, counts in found for n in counts] == [len(w) for w in want]
