@@ -32,7 +32,10 @@ END_OF_DOCUMENT = 1
 #: A window is left as it is if at most this part of it stays empty.
 PADDING = 0.01
 #: Tokens packed together. Twice as many halve the few pieces that are cut without need.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
+#: Bytes of text encoded at a time, and distinct pieces whose ids a worker remembers.
+ENCODE_BYTES = 1 << 20
+REMEMBERED = 500_000
 _WEIGHTS = tb.byte_weights(51)
 _BYTES = np.arange(256)
 _LETTER = (_BYTES >= ord("a")) & (_BYTES <= ord("z"))
@@ -183,7 +186,7 @@ class WordEncoder(PieceEncoder):
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """The encoder of a tokenizer, shared by all tasks that a worker process runs."""
-    return WordEncoder(Tokenizer.from_str(definition))
+    return WordEncoder(Tokenizer.from_str(definition), REMEMBERED)
 
 
 def pack_windows(
@@ -219,7 +222,7 @@ def pack_windows(
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in _LAYOUT.split(", ")])
 
         for batch in batches:
-            for a, b, data, offsets in tb.slices(batch.column(1)):
+            for a, b, data, offsets in tb.slices(batch.column(1), ENCODE_BYTES):
                 ids, counts = encoder.encode(data, offsets)
                 held.append((batch.column(0)[a:b], counts + 1, np.insert(ids, np.cumsum(counts), end_id)))
                 if sum(len(h[2]) for h in held) >= shard_tokens:
