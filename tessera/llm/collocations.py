@@ -2,7 +2,7 @@
 
 Phrases are counted over the suffixes of the corpus, cut after three words. Suffixes are dealt to groups
 by the words that they begin with, and as many groups are made as each needs to fit in the memory of
-one task. Words that begin too many suffixes for one group have theirs dealt by all their words instead.
+one task. Words that begin too many suffixes for one group have theirs spread over all groups instead.
 A group's suffixes in sorted order are its part of the suffix tree in depth-first order: equal suffixes are
 a leaf, and the total of the leaves below a two-word node is the count of these two words.
 
@@ -27,7 +27,7 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP_PHRASES = 2000
 #: Suffixes that one task holds at a time, at about 100 bytes each.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 #: Words are marked as heavy in a bitmap of this size, however many there are.
 _HEAVY_BITS = 1 << 20
 _WEIGHTS = tb.byte_weights(61, lower=True)
@@ -86,8 +86,20 @@ def _merged(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return suffixes[new], np.add.reduceat(counts, np.flatnonzero(new)) if len(counts) else counts
 
 
+def _pair_totals(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two-word nodes above sorted suffixes, as rows without a third word, and their totals."""
+    if not len(suffixes):
+        return suffixes, counts
+    inner = np.flatnonzero(np.concatenate(([True], (suffixes[1:, :2] != suffixes[:-1, :2]).any(axis=1))))
+    return suffixes[inner] * np.array([1, 1, 0]), np.add.reduceat(counts, inner)
+
+
 def _deal_suffixes(groups: int, heavy: np.ndarray):
-    """Count the suffixes of two and three words and pack those of each group into one row."""
+    """Count the suffixes of two and three words and pack those of each group into one row.
+
+    Where the suffixes of a word are spread over all groups, its pairs are counted first: a row without a
+    third word then has all of a pair.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, (word, _, _, _, begins) in _slices(batches):
@@ -95,10 +107,15 @@ def _deal_suffixes(groups: int, heavy: np.ndarray):
             at = np.flatnonzero(follows)
             third = np.where(follows[np.minimum(at + 1, len(word) - 1)], word[np.minimum(at + 2, len(word) - 1)], 0)
             suffixes, counts = _merged(np.stack([word[at], word[at + 1], third], axis=1), np.ones(len(at), np.int64))
-            first = suffixes[:, 0].view(np.uint64)
+            spread = heavy[suffixes[:, 0].view(np.uint64) % np.uint64(_HEAVY_BITS)]
+            pairs, totals = _pair_totals(suffixes[spread], counts[spread])
+            leaves = ~spread | (suffixes[:, 2] != 0)
+            suffixes, counts = np.concatenate([suffixes[leaves], pairs]), np.concatenate([counts[leaves], totals])
+            spread = np.concatenate([spread[leaves], np.ones(len(pairs), dtype=bool)])
+            first, second, third = suffixes.view(np.uint64).T
             with np.errstate(over="ignore"):
-                spread = tb.mix((first * np.uint64(3) + suffixes[:, 1].view(np.uint64)) * np.uint64(3) + suffixes[:, 2].view(np.uint64))
-            group = (np.where(heavy[first % np.uint64(_HEAVY_BITS)], spread, first >> np.uint64(20)) % np.uint64(groups)).astype(np.int32)
+                dealt = np.where(spread, tb.mix((first * np.uint64(3) + second) * np.uint64(3) + third), first >> np.uint64(20))
+            group = (dealt % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
             found, begin = np.unique(group[order], return_index=True)
             parts = np.split(order, begin[1:])
@@ -109,7 +126,7 @@ def _deal_suffixes(groups: int, heavy: np.ndarray):
 
 
 def _read_subtree(min_count: int, heavy: np.ndarray):
-    """Counts of the frequent phrases of a group; parts of a heavy word's pairs are all passed on."""
+    """Counts of the frequent phrases of a group."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, totals = np.zeros((0, 3), np.int64), np.zeros(0, np.int64)
@@ -117,14 +134,11 @@ def _read_subtree(min_count: int, heavy: np.ndarray):
             tree, totals = _merged(np.concatenate([tree, held[:, :3]]), np.concatenate([totals, held[:, 3]]))
         if not len(tree):
             return
-        inner = np.flatnonzero(np.concatenate(([True], (tree[1:, :2] != tree[:-1, :2]).any(axis=1))))
-        pairs, below = tree[inner, :2], np.add.reduceat(totals, inner)
-        whole = (below >= min_count) | heavy[pairs[:, 0].view(np.uint64) % np.uint64(_HEAVY_BITS)]
-        leaves = (totals >= min_count) & (tree[:, 2] != 0)
-        rows = np.concatenate([
-            np.column_stack([pairs[whole], np.zeros(int(whole.sum()), np.int64), below[whole]]),
-            np.column_stack([tree[leaves], totals[leaves]]),
-        ])
+        spread = heavy[tree[:, 0].view(np.uint64) % np.uint64(_HEAVY_BITS)]
+        pairs, below = _pair_totals(tree, np.where(spread & (tree[:, 2] != 0), 0, totals))
+        triple = tree[:, 2] != 0
+        rows = np.column_stack([np.concatenate([pairs, tree[triple]]), np.concatenate([below, totals[triple]])])
+        rows = rows[rows[:, 3] >= min_count]
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], ["first", "second", "third", "count"])
 
     return read
@@ -155,9 +169,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, min_count: int = MIN_COUNT
     heavy = np.zeros(_HEAVY_BITS, dtype=bool)
     heavy[[r.bit for r in marked]] = True
     dealt = texts.mapInArrow(_deal_suffixes(groups, heavy), "group int, suffixes binary")
-    found = dealt.repartitionById(groups, "group").mapInArrow(_read_subtree(min_count, heavy), _PHRASE)
-    # a phrase has several rows only if its first word is heavy
-    return found.groupBy("first", "second", "third").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return dealt.repartitionById(groups, "group").mapInArrow(_read_subtree(min_count, heavy), _PHRASE)
 
 
 def collocations(
