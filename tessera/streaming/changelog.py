@@ -17,7 +17,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -80,13 +80,16 @@ class LatestByKey(_ChangeLog):
         """The table as of just before batch ``before`` (the current table when None)."""
         return self._latest(self.changes(before))
 
-    def read_keys(self, keys: DataFrame, before: int) -> DataFrame:
+    def read_keys(self, keys: DataFrame, before: int, logged: Column | None = None) -> DataFrame:
         """Current rows, as of just before batch ``before``, of the keys listed in ``keys``.
 
         The change log is narrowed to those keys (null-safe) before the latest row per key is
-        taken, so the merge handles the batch's keys rather than the whole table.
+        taken, so the merge handles the batch's keys rather than the whole table. ``logged`` may
+        narrow the log further; files whose statistics rule it out are not read.
         """
         changes = self.changes(before)
+        if logged is not None:
+            changes = changes.filter(logged)
         renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
         cond = None
         for k in self.keys:

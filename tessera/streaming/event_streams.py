@@ -8,11 +8,14 @@ and nothing is dropped for lateness. Each micro-batch upserts the changed events
 silver change log and writes gold deltas: the new survivors' contributions minus the
 contributions of the survivors they replace. Summing the deltas gives exactly the gold of
 the final silver.
+
+The state also knows when an event id was first seen and when its best row arrived. Repeats that change
+nothing are therefore not written, and only revised ids are looked up in the log, from the batch that
+first brought one of them.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +35,9 @@ SILVER_SCHEMA = (
     "event_id string, user_id string, event_type string, product string, amount double, "
     "event_ts timestamp_ntz, cleaned_at timestamp"
 )
+#: Silver as logged: also when the id was first seen and when this row arrived, in microseconds.
+SILVER_LOG_SCHEMA = f"{SILVER_SCHEMA}, known_since bigint, changed_at bigint"
+SILVER_COLUMNS = ["event_id", "user_id", "event_type", "product", "amount", "event_ts", "cleaned_at"]
 USER_DELTA_SCHEMA = (
     "user_id string, purchases decimal(38,10), large_purchases double, purchase_count bigint, "
     "refunds decimal(38,10), large_refunds double, refund_count bigint, purchase_rows bigint"
@@ -92,12 +98,16 @@ class SilverTables:
     """The upserted silver table and the gold delta logs of one silver stream."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.silver = LatestByKey(spark, posixpath.join(root, "silver"), ["event_id"], SILVER_SCHEMA)
+        self.silver = LatestByKey(spark, posixpath.join(root, "silver"), ["event_id"], SILVER_LOG_SCHEMA)
         self.users = SummedByKey(spark, posixpath.join(root, "user_deltas"), ["user_id"], USER_DELTA_SCHEMA)
         self.products = SummedByKey(
             spark, posixpath.join(root, "product_deltas"), ["product"], PRODUCT_DELTA_SCHEMA
         )
 
+    def silver_events(self) -> DataFrame:
+        """The current silver table."""
+        return self.silver.read().select(*SILVER_COLUMNS)
+
     def user_gold(self) -> DataFrame:
         """Per user with a purchase: purchases, refunds and net spend, highest net first."""
         sums = self.users.read(
@@ -180,19 +190,25 @@ def _deltas(new: DataFrame, old: DataFrame | None, contributions, key: str) -> D
 
 
 def best_valid_events(raw: DataFrame) -> DataFrame:
-    """Streaming aggregate: the best valid row per event id seen so far (combined inside each
-    task before the shuffle, so a hot id costs one row per task)."""
+    """Streaming aggregate: the best valid row of every event id that this micro-batch brought or improved.
+
+    Rows are combined inside each task before the shuffle, so a hot id costs one row per task.
+    """
+    batch_time = F.unix_micros(F.current_timestamp())  # the same for all rows of a micro-batch, reruns included
     ordered = F.struct(
         (-F.col("amount_value")).alias("neg_amount"),
         F.col("event_time"),
         F.col("user_id"),
         F.col("event_type"),
         F.col("product"),
+        F.col("arrived"),
     )
     valid = F.col("rejection_reason").isNull()
-    checked = checked_events(raw)
-    best = checked.groupBy("event_id").agg(F.min(F.when(valid, ordered)).alias("_best"))
-    return best.filter(F.col("_best").isNotNull())
+    checked = checked_events(raw).withColumn("arrived", batch_time)
+    best = checked.groupBy("event_id").agg(
+        F.min(F.when(valid, ordered)).alias("_best"), F.min(F.when(valid, F.col("arrived"))).alias("known_since")
+    )
+    return best.filter(F.col("_best.arrived") == batch_time)
 
 
 def start_silver(
@@ -201,7 +217,6 @@ def start_silver(
     """Upsert each micro-batch's changed events into silver and write the gold deltas."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        now = _dt.datetime.now()
         new = changed.select(
             "event_id",
             F.col("_best.user_id").alias("user_id"),
@@ -209,13 +224,17 @@ def start_silver(
             F.col("_best.product").alias("product"),
             (-F.col("_best.neg_amount")).alias("amount"),
             F.col("_best.event_time").alias("event_ts"),
-            F.lit(now).cast("timestamp").alias("cleaned_at"),
+            F.timestamp_micros("_best.arrived").alias("cleaned_at"),
+            "known_since",
+            F.col("_best.arrived").alias("changed_at"),
         )
         tables.silver.write_batch(new, batch_id)
         landed = tables.silver.changes().filter(F.col("batch_id") == batch_id).drop("batch_id")
-        replaced = None  # the first micro-batch of a silver table replaces nothing
-        if batch_id > 0:
-            replaced = tables.silver.read_keys(landed.select("event_id"), before=batch_id)
+        revised = landed.filter(F.col("known_since") < F.col("changed_at"))
+        oldest = revised.agg(F.min("known_since")).first()[0]
+        replaced = None
+        if oldest is not None:
+            replaced = tables.silver.read_keys(revised.select("event_id"), batch_id, F.col("changed_at") >= oldest)
         tables.users.write_batch(_deltas(landed, replaced, _user_contributions, "user_id"), batch_id)
         tables.products.write_batch(_deltas(landed, replaced, _product_contributions, "product"), batch_id)
 
@@ -224,8 +243,9 @@ def start_silver(
     return writer.start()
 
 
-def _silver_run(spark: SparkSession, data_dir: str) -> SilverTables:
-    output, checkpoint = locations(spark, "stream_silver_events", data_dir)
+def _silver_run(spark: SparkSession, data_dir: str, job: str) -> SilverTables:
+    """Run the silver stream of one job, which has an output and a checkpoint of its own."""
+    output, checkpoint = locations(spark, job, data_dir)
     tables = SilverTables(spark, output)
     run_until_caught_up(start_silver(raw_event_stream(spark, data_dir), tables, checkpoint))
     return tables
@@ -233,14 +253,14 @@ def _silver_run(spark: SparkSession, data_dir: str) -> SilverTables:
 
 def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver events kept current from the streamed feed, one per event id."""
-    return _silver_run(spark, data_dir).silver.read()
+    return _silver_run(spark, data_dir, "stream_silver_events").silver_events()
 
 
 def stream_user_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously updated gold per user over the streamed silver events."""
-    return _silver_run(spark, data_dir).user_gold()
+    return _silver_run(spark, data_dir, "stream_user_net_spend").user_gold()
 
 
 def stream_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously updated gold per product over the streamed silver events."""
-    return _silver_run(spark, data_dir).product_gold()
+    return _silver_run(spark, data_dir, "stream_product_performance").product_gold()

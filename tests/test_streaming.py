@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,19 @@ def test_silver_and_gold_survive_restarts(spark, scratch, staged):
     assert rows_of_spark(tables.product_gold()) == rows_of_spark(events.product_performance(spark, data_dir))
 
 
+def test_silver_streams_run_side_by_side(spark):
+    """Each job has its own output and checkpoint, so all three can run at once, and again."""
+    data_dir = os.path.join(data_root(), "sf0.001")
+    jobs = [es.stream_silver_events, es.stream_user_net_spend, es.stream_product_performance]
+    batch = [events.silver_from_raw(events.raw_events(spark, data_dir)), events.user_net_spend(spark, data_dir), events.product_performance(spark, data_dir)]
+    for _ in range(2):
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            results = list(pool.map(lambda job: job(spark, data_dir), jobs))
+        for streamed, wanted in zip(results, batch, strict=True):
+            columns = [c for c in wanted.columns if c != "cleaned_at"]
+            assert rows_of_spark(streamed, columns) == rows_of_spark(wanted, columns)
+
+
 def test_error_windows_survive_restarts(spark, scratch, staged):
     data_dir, _, log_files = staged
     root = tempfile.mkdtemp(dir=scratch)
