@@ -5,13 +5,16 @@ day-over-day change, and enrichment with the product catalogue.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import exact_sum
+from tessera.functions import MONEY, exact_sum
 from tessera.operators.aggregate import key_frequencies, salted_sum
 from tessera.operators.joins import enrich
 from tessera.operators.layout import partition_profile, write_clustered
+from tessera.operators.slices import trailing_totals
 from tessera.operators.windows import period_change, top_k_per_group
 from tessera.plans.sql_fragments import money
 from tessera.session import output_path
@@ -22,6 +25,7 @@ OUTPUT_FILES = 5
 SALT_BUCKETS = 15
 HIGH_REVENUE = 100
 TOP_PRODUCTS = 5
+TRAILING_DAYS = 7
 
 
 def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +167,25 @@ SELECT region, day, total_revenue,
        total_revenue - lag(total_revenue) OVER (PARTITION BY region ORDER BY day) AS change
 FROM d
 """
+
+
+def booking_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and revenue of each booking's region in the seven days up to and including it."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("booked_at"))
+    bookings = region_revenue(spark, data_dir).select("revenue_id", "region", "booked_at", "revenue", micros.alias("at"))
+    measured = bookings.select(
+        "region", "at", F.lit(1).cast("bigint").alias("trailing_bookings"), F.when(F.col("revenue").isNotNull(), 1).otherwise(0).cast("bigint").alias("priced"),
+        F.coalesce(F.col("revenue").cast(MONEY), F.lit(0)).cast("decimal(28,10)").alias("total"),
+    )
+    day = 86_400_000_000
+    totals = trailing_totals(measured, ["region"], "at", TRAILING_DAYS * day, ["trailing_bookings", "priced", "total"], slice_width=day)
+    own = bookings.alias("b").join(totals.alias("t"), F.col("b.at").eqNullSafe(F.col("t.at")) & F.col("b.region").eqNullSafe(F.col("t.region")))
+    revenue = F.when(F.col("priced") > 0, F.round(F.col("total"), 2).cast("double"))
+    return own.select("revenue_id", "b.region", "booked_at", "trailing_bookings", revenue.alias("trailing_revenue"))
+
+
+BOOKING_TRAILING_REVENUE_SQL = """
+SELECT revenue_id, region, booked_at, count(*) OVER w AS trailing_bookings,
+  CAST(round(sum(CAST(revenue AS DECIMAL(28,10))) OVER w, 2) AS DOUBLE) AS trailing_revenue
+FROM region_revenue WINDOW w AS (PARTITION BY region ORDER BY booked_at RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND CURRENT ROW)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 TABLES = [
     "raw_events", "server_logs", "region_revenue", "txn_feed", "rep_sales",
     "region_managers", "product_catalogue", "return_orders", "new_orders",
-    "revenue_payments",
+    "revenue_payments", "orders", "events",
 ]
 
 
