@@ -27,7 +27,8 @@ PATH_BUCKETS, WORD_BUCKETS, MEASURES = 160, 24, 4
 UNITS = 16
 TRAINING_PAGES = 900
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL)
+# A quote opens a value only after an equals sign; elsewhere in a tag it is a letter like others.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Za-z]+")
 #: Elements whose content is never shown as text.
@@ -286,6 +287,12 @@ def training_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
         text = f'<a href="/x">{text}</a>' if link else f"<b>{text}" if chance(0.1) else text
         return f"<{tag}>{text}" + ("" if tag == "p" and chance(0.2) else f"</{tag}>")
 
+    def table(article: bool) -> str:
+        caption = block("caption", 1, 8, article) if chance(0.4) else ""
+        cells = int(rng.integers(1, 5))
+        rows = ["".join(block("th" if n == 0 and chance(0.7) else "td", 1, 6, article) for _ in range(cells)) for n in range(int(rng.integers(1, 5)))]
+        return f"<table>{caption}{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+
     def named(names: tuple[str, ...]) -> str:
         return f' {pick(("class", "id"))}="{pick(names)}"'
 
@@ -298,6 +305,8 @@ def training_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
         elif chance(0.4):
             labels.append(False)
             inner = words(2, 30)
+        elif chance(0.15):
+            inner = table(False)
         else:
             inner = "".join(block(pick(("p", "p", "div", "h3")), 2, 60 if kind == "comments" else 25, False) for _ in range(int(rng.integers(1, 5))))
         return f"<{tag}{name}>{inner}</{tag}>"
@@ -313,6 +322,12 @@ def training_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
                 inner.append(other(pick(("advert", "side", "form", "notice"))))
             elif kind < 0.12:
                 inner.append("<ul>" + "".join(block("li", 2, 20, True) for _ in range(3)) + "</ul>")
+            elif kind < 0.17:
+                inner.append(table(True))
+            elif kind < 0.2:
+                inner.append("<dl>" + "".join(block("dt", 1, 4, True) + block("dd", 1, 20, True) for _ in range(int(rng.integers(1, 4)))) + "</dl>")
+            elif kind < 0.23:
+                inner.append(f"<figure><img src='x'>{block('figcaption', 1, 15, True)}</figure>" if chance(0.5) else block("pre", 1, 30, True))
             else:
                 inner.append(block(pick(("p", "p", "p", "p", "p", "h2", "blockquote", "div")), 1, 90, True))
         if chance(0.2):

@@ -173,3 +173,20 @@ def test_labeller_finds_articles_in_layouts_not_seen(spark):
     texts = {r.page_id: r.text for r in html_text.extract_text(table).collect()}
     assert texts[1] == "Head First <b> part. Second." and texts[2] == texts[3] == texts[5] == ""
     assert html_text.extract_text(table.limit(0)).count() == 0
+
+
+def test_articles_in_layouts_written_by_hand():
+    """Made-up pages unlike the generated ones: stray quotes, tables, lists of terms, code and captions."""
+    prose = "A pond needs shade for half of the day and a shallow end for birds to drink from. " * 2
+    menu, foot = '<nav><ul><li><a href="/">Home</a></li><li><a href="/a">All</a></li></ul></nav>', "<footer><p>Copyright 2024</p></footer>"
+    articles = {
+        f"<p title=it's>Text one. {prose}</p><p>Text two isn't lost. {prose}</p>": f"Text one. {prose}Text two isn't lost. {prose}",
+        f"<p>{prose}</p><table><caption>Sizes</caption><tr><th>Depth</th><th>Width</th></tr><tr><td>20 cm</td><td>1 m</td></tr></table><p>{prose}</p>":
+            f"{prose}Sizes Depth Width 20 cm 1 m {prose}",
+        f"<p>{prose}</p><dl><dt>Koi</dt><dd>A fish.</dd></dl><pre>x = 1</pre><figure><img src=a alt='>'><figcaption>In May</figcaption></figure><p>{prose}</p>":
+            f"{prose}Koi A fish. x = 1 In May {prose}",
+    }
+    pages = [html_text.blocks_of(f"<html><body>{menu}<article><h1>Ponds</h1>{a}</article>{foot}</body></html>") for a in articles]
+    kept = html_text.trained_labeller().label(pages)
+    texts = [" ".join(b.text for b, k in zip(page, keep, strict=True) if k) for page, keep in zip(pages, kept, strict=True)]
+    assert texts == [f"Ponds {text}".strip() for text in articles.values()]
