@@ -26,7 +26,7 @@ from tessera.llm.tables import read_table
 MIN_LINE_CHARS = 10
 _HASHES = tb.byte_weights(21, lower=True), tb.byte_weights(22, lower=True)
 _CODE_POINT = (np.arange(256) & 0xC0) != 0x80
-_KEYS = "high long, low long, doc_id long, line int, later boolean"
+_KEYS = "high long, low long, doc_id long, line int, later boolean, text_hash long"
 
 
 def line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,13 +59,13 @@ def _emit_keys(min_chars: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             high, low, text, line = line_keys(batch.column(1), min_chars)
-            doc = np.asarray(batch.column(0))[text]
+            doc, version = np.asarray(batch.column(0))[text], np.asarray(batch.column(2))[text]
             order = np.lexsort((line, doc, low, high))
-            high, low, doc, line = high[order], low[order], doc[order], line[order]
+            high, low, doc, line, version = high[order], low[order], doc[order], line[order], version[order]
             later = _leaders(high, low, doc) != doc if len(doc) else np.zeros(0, dtype=bool)
             # a line decided here needs no comparison, so it is spread by document instead of by hash
             high = np.where(later, tb.mix(doc.view(np.uint64)).view(np.int64), high)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (high, low, doc, line, later)], ["high", "low", "doc_id", "line", "later"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (high, low, doc, line, later, version)], [c.split()[0] for c in _KEYS.split(", ")])
 
     return emit
 
@@ -75,7 +75,7 @@ def _emit_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     last = None
     for batch in batches:
         high, low, doc, line = (np.asarray(batch.column(i)) for i in range(4))
-        later = batch.column(4).to_numpy(zero_copy_only=False)
+        later, version = batch.column(4).to_numpy(zero_copy_only=False), np.asarray(batch.column(5))
         if not len(high):
             continue
         compared = np.flatnonzero(~later)
@@ -87,7 +87,7 @@ def _emit_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 first = np.where((h == last[0]) & (l == last[1]), last[2], first)
             drop[compared] = first != d
             last = h[-1], l[-1], first[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[drop]), pa.array(line[drop])], ["doc_id", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[drop]), pa.array(version[drop]), pa.array(line[drop])], ["doc_id", "text_hash", "line"])
 
 
 @F.pandas_udf(BinaryType())
@@ -101,22 +101,23 @@ def _bitmap(lines: pd.Series) -> pd.Series:
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
-    """doc_id, n_dropped and ``keep`` for every document that loses lines.
+    """doc_id, ``text_hash``, n_dropped and ``keep`` for every text that loses lines.
 
     ``keep`` is a zlib-compressed bitmap, most significant bit first: bit ``i`` is set if line
     ``i`` stays; lines beyond its end stay. A line found in several documents stays only in the
     one with the smallest id, where all its repeats stay. Within a batch of input rows repeats are
     settled before the shuffle, so a line found in most documents sends one document's rows per
-    batch. Rows with a null doc_id take no part; rows with one doc_id count as one document.
+    batch. Rows with a null doc_id take no part. Rows with one doc_id count as one document: none loses a line
+    to another, and each has the bitmap of its own text, which ``text_hash`` (``xxhash64``) tells apart.
     """
-    keys = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_emit_keys(min_chars), _KEYS)
+    keys = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(_emit_keys(min_chars), _KEYS)
     repeats = (
         keys.repartitionByRange("high", "low").sortWithinPartitions("high", "low", "doc_id")
-        .mapInArrow(_emit_repeats, "doc_id long, line int")
+        .mapInArrow(_emit_repeats, "doc_id long, text_hash long, line int")
     )
     return (
-        repeats.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-        .select("doc_id", F.size("lines").cast("long").alias("n_dropped"), _bitmap("lines").alias("keep"))
+        repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
+        .select("doc_id", "text_hash", F.size("lines").cast("long").alias("n_dropped"), _bitmap("lines").alias("keep"))
     )
 
 
@@ -136,8 +137,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> Dat
 
     An empty or null text has one empty line, which stays. A document may end up with an empty text.
     """
-    bitmaps = keep_bitmaps(docs, min_chars).select(F.col("doc_id").alias("cut_id"), F.col("keep").alias("cut_lines"))
-    cut = docs.join(bitmaps, docs["doc_id"] == bitmaps["cut_id"], "left")
+    bitmaps = keep_bitmaps(docs, min_chars).select(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), F.col("keep").alias("cut_lines"))
+    cut = docs.join(bitmaps, (docs["doc_id"] == bitmaps["cut_id"]) & (F.xxhash64(docs["text"]) == bitmaps["cut_hash"]), "left")
     return cut.select(*[_cut(docs["text"], bitmaps["cut_lines"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
@@ -147,7 +148,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     bitmaps = keep_bitmaps(docs).withColumnRenamed("doc_id", "cut_id")
     text = F.coalesce("text", F.lit(""))
     count = F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1
-    return docs.join(bitmaps, F.col("doc_id") == F.col("cut_id"), "left").select(
+    return docs.join(bitmaps, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64(docs["text"]) == F.col("text_hash")), "left").select(
         "doc_id", count.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
         F.sha2(_cut(text, "keep"), 256).alias("kept_sha256"),
     )

@@ -125,3 +125,13 @@ def test_embedding_links_match_all_cosines(spark, monkeypatch, block):
     expected = {i: (int(close[i].sum()) - 1, component[i], component[i] == i) for i in range(72)}
     assert found == expected | {i: (0, i, True) for i, _ in odd}
     assert embedding_duplicates.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_rows_with_one_doc_id_lose_their_own_lines_only(spark):
+    """Differing and equal rows under one doc_id; a line is cut from all later documents, never because of its number."""
+    shared, keep = "a line that stands in several documents", "keep me, I am unique"
+    texts = [(1, f"{shared}\nfirst"), (3, f"{shared}\n{keep} A"), (3, f"{keep} B\n{shared}"), (3, f"{keep} B\n{shared}"), (4, f"{keep} C"), (None, shared)]
+    left = line_dedup.drop_repeated_lines(documents(spark, texts))
+    want = [(1, f"{shared}\nfirst"), (3, f"{keep} A"), (3, f"{keep} B"), (3, f"{keep} B"), (4, f"{keep} C"), (None, shared)]
+    assert sorted(((r.doc_id or 0, r.text) for r in left.collect())) == sorted((i or 0, t) for i, t in want)
+    assert {(r.doc_id, r.n_dropped) for r in line_dedup.keep_bitmaps(documents(spark, texts)).collect()} == {(3, 1)}
