@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from tessera.operators.layout import write_table
 from tessera.session import output_path
 from tessera.sources import read_table
 
+# Python workers get this module's functions by value, so the package need not lie on every machine.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LEAF_SCHEMA = "event_id long, path string, type string, value string"
 
 
