@@ -1,5 +1,5 @@
-"""Jobs on how customers buy: buyers at every level of the catalogue, returns followed by another purchase, and the
-way from a view to a purchase."""
+"""Jobs on how customers buy: buyers at every level of the catalogue, returns followed by another purchase, the way
+from a view to a purchase, and products with buyers in common."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import money_parts, money_total, month_text
+from tessera.operators.cooccurrence import shared_groups
 from tessera.operators.joins import enrich
 from tessera.operators.layout import write_table
+from tessera.operators.windows import top_k_per_group
 from tessera.plans.events import raw_events, silver_from_raw
 from tessera.plans.sql_fragments import SILVER_PREFIX
 from tessera.session import output_path
@@ -16,6 +18,7 @@ from tessera.sources import read_table
 
 LEVELS = ["brand", "product", "month"]
 REPURCHASE_HOURS = 720
+RECOMMENDATIONS = 5
 
 
 def buyer_counts(purchases: DataFrame) -> DataFrame:
@@ -111,3 +114,25 @@ p AS (SELECT DISTINCT user_id, product FROM c JOIN silver s USING (user_id, prod
 SELECT v.product, count(*) AS viewers, count(c.user_id) AS carted, count(p.user_id) AS purchased, count(p.user_id) / count(*) AS conversion
 FROM v LEFT JOIN c USING (user_id, product) LEFT JOIN p USING (user_id, product) GROUP BY v.product
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five others that most of its buyers also bought."""
+    silver = silver_from_raw(raw_events(spark, data_dir))
+    bought = silver.where("event_type = 'purchase' AND user_id IS NOT NULL AND product IS NOT NULL").select("user_id", "product").distinct()
+    bought = write_table(bought, output_path(spark, "products_bought_together", "buyers", data_dir))
+    shared = shared_groups(bought, "user_id", "product").toDF("product", "other_product", "shared_buyers")
+    best = top_k_per_group(shared, "product", [F.desc("shared_buyers"), F.asc("other_product")], RECOMMENDATIONS)
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    return best.join(buyers, "product").select(
+        "product", "other_product", "position", "shared_buyers", "buyers", (F.col("shared_buyers") / F.col("buyers")).alias("share")
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = SILVER_PREFIX + """,
+b AS (SELECT DISTINCT user_id, product FROM silver WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product IS NOT NULL),
+s AS (SELECT a.product, o.product AS other_product, count(*) AS shared_buyers FROM b a JOIN b o ON a.user_id = o.user_id AND a.product <> o.product GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY shared_buyers DESC, other_product) AS position FROM s)
+SELECT product, other_product, position, shared_buyers, n.buyers, shared_buyers / n.buyers AS share
+FROM r JOIN (SELECT product, count(*) AS buyers FROM b GROUP BY product) n USING (product) WHERE position <= 5
+"""
