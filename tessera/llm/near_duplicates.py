@@ -6,9 +6,11 @@ bitmap that holds the parity of the samples hashed to each bit: the bits in whic
 differ estimate how many samples differ, sharply so at high similarity. Pairs that pass the
 sketch are confirmed on their full shingle sets.
 
-Pairs are never listed. Candidates that hang together are brought to one task, which looks only
-for links between documents not connected yet, so a group of near copies costs about one
-comparison per member. A large group is dealt over many tasks, and what it leaves unconnected is
+Sketches are compared within each band's buckets, so documents that merely share a template part here, before any
+text is moved. What hangs together by its sketches is then compared by its texts.
+
+Pairs are never listed. A task looks only for links between documents not connected yet, so a group of near copies
+costs about one comparison per member. A large group is dealt over many tasks, and what it leaves unconnected is
 compared with all of its parts in a second round.
 """
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import textbytes as tb
 from tessera.llm.components import connected_components
+from tessera.llm.groups import sorted_groups
 from tessera.llm.tables import kept, read_table
 
 SAMPLES = 196
@@ -32,6 +35,8 @@ SKETCH_BITS = 512
 MISSED = 1e-4
 #: Shingles that one task compares at a time; every document counts for a thousand more.
 TASK_SHINGLES = 2_000_000
+#: Sketches that one task compares at a time.
+TASK_SKETCHES = 10_000
 _WEIGHTS = tb.byte_weights(31, lower=True)
 _rng = np.random.default_rng(32)
 _FACTORS = _rng.integers(0, 1 << 31, SAMPLES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -110,40 +115,20 @@ def signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     )
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The runs of rows with equal keys in a sorted stream, each as one table."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = np.stack([np.asarray(batch.column(k)) for k in keys])
-        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        if held and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in keys):
-            yield pa.Table.from_batches(held)
-            held = []
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            held.append(batch.slice(a, b - a))
-            if b < batch.num_rows:
-                yield pa.Table.from_batches(held)
-                held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def new_links(
-    sets: list[np.ndarray], sketches: np.ndarray, labels: np.ndarray, visitors: np.ndarray, threshold: float
+    sizes: np.ndarray, sketches: np.ndarray, labels: np.ndarray, visitors: np.ndarray, threshold: float, sets: list[np.ndarray] | None = None
 ) -> list[tuple[int, int]]:
     """Links that join visitors with rows of another label, as few as connect them.
 
     Each visitor is compared with every row whose label still differs from its own; a link found
-    merges the two labels, so rows connected already are not compared.
+    merges the two labels, so rows connected already are not compared. With shingle ``sets`` a link is exact,
+    without them it is one that sizes and sketches allow.
     """
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    ends = np.cumsum([len(s) for s in sets])
-    members = np.split(codes, ends[:-1])
-    sizes = np.diff(ends, prepend=0)
-    inside, limit = np.zeros(int(codes.max()) + 1, dtype=bool), sketch_limit(threshold)
-    percent = round(100 * threshold)
+    limit, percent = sketch_limit(threshold), round(100 * threshold)
+    if sets is not None:
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        members = np.split(codes, np.cumsum(sizes)[:-1])
+        inside = np.zeros(int(codes.max()) + 1, dtype=bool)
     links, labels = [], labels.copy()
     for i in np.flatnonzero(visitors):
         others = np.flatnonzero(labels != labels[i])
@@ -151,29 +136,36 @@ def new_links(
             continue
         differing = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
         others = others[(differing <= limit) & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
-        inside[members[i]] = True
+        if sets is not None:
+            inside[members[i]] = True
         for j in others:
-            if labels[j] != labels[i]:
+            if labels[j] == labels[i]:
+                continue
+            if sets is not None:
                 common = np.count_nonzero(inside[members[j]])
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    links.append((i, j))
-                    labels[labels == labels[j]] = labels[i]
-        inside[members[i]] = False
+                if 100 * common < percent * (sizes[i] + sizes[j] - common):
+                    continue
+            links.append((i, j))
+            labels[labels == labels[j]] = labels[i]
+        if sets is not None:
+            inside[members[i]] = False
     return links
 
 
-def _links(rows: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Links within each (component, part, visit) of ``rows``, compared as ``new_links`` does."""
-    keys = ["component", "part", "visit"]
+def _links(rows: DataFrame, threshold: float, words: int | None) -> DataFrame:
+    """Links within each (bucket, part, visit) of ``rows``, compared as ``new_links`` does: by text if it has one."""
+    keys = ["bucket", "part", "visit"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, keys):
+        for group in sorted_groups(batches, keys):
             if group.num_rows < 2:
                 continue
-            ids = group.column("id").to_numpy()
+            ids, sizes, labels, visitors = (group.column(c).to_numpy() for c in ("id", "size", "label", "visitor"))
             sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-            sets = list(shingle_sets(group.column("text"), words))
-            found = new_links(sets, sketches, group.column("label").to_numpy(), group.column("visitor").to_numpy(), threshold)
+            sets = None if words is None else list(shingle_sets(group.column("text"), words))
+            if sets is not None:
+                sizes = np.array([len(s) for s in sets])
+            found = new_links(sizes, sketches, labels, visitors, threshold, sets)
             if found:
                 a, b = np.array(found).T
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
@@ -181,6 +173,57 @@ def _links(rows: DataFrame, words: int, threshold: float) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(find, "a long, b long")
 
 
+def links_within(buckets: DataFrame, capacity: int, threshold: float, words: int | None = None) -> DataFrame:
+    """Links that connect what is similar within each bucket, in two rounds.
+
+    ``buckets`` has bucket, lead (its smallest id), parts (its weight over ``capacity``, rounded up), id, size, sketch,
+    weight and, to compare texts by their ``words``-word shingles, text. First the rows of a part are compared, then
+    all that isn't connected to the largest set of its bucket visits the other parts.
+    """
+    columns = ["bucket", "part", "visit", "id", "size", "sketch", *(["text"] if words else []), "label", "visitor"]
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    dealt = buckets.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    # every part of a large bucket also gets the bucket's first document, which ties the parts together
+    everywhere = F.when(F.col("id") == F.col("lead"), upto("parts")).otherwise(F.array("part"))
+    first = kept(_links(
+        dealt.withColumn("part", F.explode(everywhere)).withColumns({"visit": F.lit(0), "label": F.col("id"), "visitor": F.lit(True)}).select(columns),
+        threshold, words,
+    ))
+    split = dealt.where("parts > 1")
+    if split.isEmpty():
+        return first
+
+    joined = connected_components(first).select(F.col("id").alias("joined_id"), F.col("component").alias("joined"))
+    labelled = kept(split.join(joined, F.col("id") == F.col("joined_id"), "left").withColumn("label", F.coalesce("joined", "id")))
+    sets = labelled.groupBy("bucket", "label").agg(F.count("*").alias("docs"), F.sum("weight").alias("weight"))
+    ranked = sets.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("docs"), "label")))
+    rest = ranked.groupBy(F.col("bucket").alias("of")).agg(
+        F.max(F.when(F.col("place") == 1, F.col("label"))).alias("main"),
+        F.ceil(F.sum(F.when(F.col("place") > 1, F.col("weight"))) / capacity).cast("int").alias("visits"),
+    ).where("visits > 0")
+    visited = labelled.join(rest, F.col("bucket") == F.col("of"))
+    residents = visited.withColumn("visit", F.explode(upto("visits"))).withColumn("visitor", F.lit(False)).select(columns)
+    visitors = (
+        visited.where("label != main").withColumn("visit", F.pmod(F.xxhash64("id", F.lit(1)), "visits").cast("int"))
+        .withColumn("part", F.explode(upto("parts"))).withColumn("visitor", F.lit(True)).select(columns)
+    )
+    return first.union(_links(residents.union(visitors), threshold, words))
+
+
+def band_buckets(classes: DataFrame) -> DataFrame:
+    """The documents that share a band, per bucket; of buckets that hold the same documents only one is returned."""
+    banded = classes.select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(
+        F.min("id").alias("lead"), F.count("*").alias("docs"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")
+    ).where("docs > 1")
+    distinct = shared.groupBy("lead", "docs", "x", "y").agg(F.min("band").alias("bucket"))
+    parts = F.ceil(F.col("docs") / TASK_SKETCHES).cast("int").alias("parts")
+    members = banded.join(distinct, F.col("band") == F.col("bucket")).select("bucket", "lead", parts, F.col("id").alias("member"))
+    return members.join(classes.select("id", "size", "sketch"), F.col("member") == F.col("id")).select(
+        "bucket", "lead", "parts", "id", "size", "sketch", F.lit(1).alias("weight")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id reachable by links) and kept, per document.
 
@@ -194,48 +237,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
         signed.where("high is not null and doc_id is not null").groupBy("high", "low")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     )
-    banded = classes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy(F.col("band").alias("shared")).agg(F.min("id").alias("lead"), F.count("*").alias("docs")).where("docs > 1")
-    candidates = connected_components(banded.join(shared, F.col("band") == F.col("shared")).select("id", "lead"))
+    candidates = connected_components(links_within(kept(band_buckets(classes)), TASK_SKETCHES, threshold))
 
-    weight = F.col("size") + 1000
-    parts = lambda total: F.ceil(total / TASK_SHINGLES).cast("int")
-    loose = candidates.join(classes.select("id", "size", "sketch"), "id")
-    totals = loose.groupBy(F.col("component").alias("of")).agg(parts(F.sum(weight)).alias("parts"))
+    loose = candidates.join(classes.select("id", "size", "sketch", (F.col("size") + 1000).alias("weight")), "id")
+    totals = loose.groupBy(F.col("component").alias("of")).agg(F.ceil(F.sum("weight") / TASK_SHINGLES).cast("int").alias("parts"))
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
     grouped = kept(
         loose.join(totals, F.col("component") == F.col("of")).join(texts, F.col("id") == F.col("text_id"))
-        .select("component", "id", "size", "sketch", "text", "parts", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"))
-    )
-    # every part of a large group also gets the group's first document, which ties the parts together
-    everywhere = F.when(F.col("id") == F.col("component"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    first = kept(_links(
-        grouped.withColumn("part", F.explode(everywhere))
-        .select("component", "part", F.lit(0).alias("visit"), "id", "sketch", "text", F.col("id").alias("label"), F.lit(True).alias("visitor")),
-        words, threshold,
-    ))
-
-    # second round, for groups in several parts: all but the largest connected set visit every part
-    split = grouped.where("parts > 1")
-    joined = connected_components(first).select(F.col("id").alias("joined_id"), F.col("component").alias("joined"))
-    labelled = split.join(joined, F.col("id") == F.col("joined_id"), "left").withColumn("label", F.coalesce("joined", "id"))
-    labelled = kept(labelled.select("component", "id", "size", "sketch", "text", "parts", "part", "label"))
-    sets = labelled.groupBy("component", "label").agg(F.count("*").alias("docs"), F.sum(weight).alias("weight"))
-    ranked = sets.withColumn("place", F.row_number().over(Window.partitionBy("component").orderBy(F.desc("docs"), "label")))
-    rest = ranked.groupBy(F.col("component").alias("of")).agg(
-        F.max(F.when(F.col("place") == 1, F.col("label"))).alias("main"), parts(F.sum(F.when(F.col("place") > 1, F.col("weight")))).alias("visits")
-    ).where("visits > 0")
-    dealt = labelled.join(rest, F.col("component") == F.col("of"))
-    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["component", "part", "visit", "id", "sketch", "text", "label", "visitor"]
-    residents = dealt.withColumn("visit", upto("visits")).withColumn("visitor", F.lit(False)).select(columns)
-    visitors = (
-        dealt.where("label != main").withColumn("visit", F.pmod(F.xxhash64("id", F.lit(1)), "visits").cast("int"))
-        .withColumn("part", upto("parts")).withColumn("visitor", F.lit(True)).select(columns)
+        .select(F.col("component").alias("bucket"), F.col("component").alias("lead"), "parts", "id", "size", "sketch", "text", "weight")
     )
-    second = _links(residents.union(visitors), words, threshold)
-
-    groups = connected_components(first.union(second)).select(F.col("id").alias("linked"), F.col("component").alias("group"))
+    groups = connected_components(links_within(grouped, TASK_SHINGLES, threshold, words)).select(F.col("id").alias("linked"), F.col("component").alias("group"))
     members = classes.select(F.col("high").alias("set_high"), F.col("low").alias("set_low"), "id").join(groups, F.col("id") == F.col("linked"), "left")
     component = F.coalesce("group", "id", "doc_id")
     return signed.join(members, (F.col("high") == F.col("set_high")) & (F.col("low") == F.col("set_low")), "left").select(

@@ -38,10 +38,11 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
 
 
-@pytest.mark.parametrize("task_shingles", [2_000_000, 4000])
-def test_near_duplicates_match_comparing_all_pairs(spark, monkeypatch, task_shingles):
+@pytest.mark.parametrize("task_shingles, task_sketches", [(2_000_000, 10_000), (4000, 6)])
+def test_near_duplicates_match_comparing_all_pairs(spark, monkeypatch, task_shingles, task_sketches):
     """With small tasks the groups are dealt over several parts and meet in the second round."""
     monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", task_shingles)
+    monkeypatch.setattr(near_duplicates, "TASK_SKETCHES", task_sketches)
     rng, texts = random.Random(3), odd_texts()
     for base in range(3):
         words = prose(base, 120).split()
@@ -62,6 +63,16 @@ def test_near_duplicates_match_comparing_all_pairs(spark, monkeypatch, task_shin
             assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), expected[row.doc_id], expected[row.doc_id] == row.doc_id)
 
 
+def test_pages_of_one_template_are_parted_by_their_sketches(spark):
+    """Pages that share half of their text meet in some band, but hardly any of them goes on to be compared by its text."""
+    template = prose(1, 150)
+    pages = documents(spark, [(i, f"{template} {prose(1000 + i, 75)}") for i in range(150)])
+    signed = near_duplicates.signatures(pages, 3, 0.85).withColumnsRenamed({"doc_id": "id", "n_shingles": "size"})
+    buckets = near_duplicates.band_buckets(signed).cache()
+    assert buckets.select("id").distinct().count() > 100
+    assert near_duplicates.links_within(buckets, 10_000, 0.85).count() < 5
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 80)
     docs = documents(spark, [(3, text), (1, text), (2, text + " more"), (9, prose(2, 80)), (4, None)])
