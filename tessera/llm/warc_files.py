@@ -27,7 +27,8 @@ from tessera.session import checkpoint_root, run_timestamp
 
 #: Smaller payloads are always stored.
 MIN_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 4000
+#: A file is closed once its packed records reach this size.
+FILE_BYTES = 1 << 25
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
@@ -197,12 +198,13 @@ def _field(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value)
 
 
-def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, file_bytes: int = FILE_BYTES) -> None:
     """Write one record per row of page_id, url and html, each packed on its own; ``path`` must not exist.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page_id is a
     response and the others revisit it. A null html is empty. Line breaks in an url are dropped. Rows
-    with a null page_id are written without a number and read back with a null one.
+    with a null page_id are written without a number and read back with a null one. Of repeated rows
+    with the largest page_id each is a response. No file exceeds ``file_bytes`` by more than its last record.
     """
     number = F.col("page_id").cast("long")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
@@ -233,13 +235,21 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISI
     records = rows.join(stored, F.col("digest") == F.col("same"), "left").withColumn("revisit", revisit).withColumn("block", block)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per file: its records, each packed on its own."""
+        held = bytearray()
+        whole = lambda: pa.RecordBatch.from_arrays([pa.array([bytes(held)], pa.binary())], ["archive"])
         for batch in batches:
-            packed = [_pack_member(r.as_py().encode() + b"\r\n\r\n") for r in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["member"])
+            for record in batch.column(0):
+                if len(held) >= file_bytes:
+                    yield whole()
+                    held.clear()
+                held += (b"\0" if held else b"") + _pack_member(record.as_py().encode() + b"\r\n\r\n")  # the zero ends the record before
+        if held:
+            yield whole()
 
-    # a binary value cast to string keeps its bytes; the writer's line separator is a member's last byte
-    members = records.select(record.alias("record")).mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    # a binary value cast to string keeps its bytes; the writer's line separator is an archive's last byte
+    archives = records.select(record.alias("record")).mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
+    archives.write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
 def _page(name: str | None) -> int | None:
@@ -258,7 +268,8 @@ def read_pages(spark: SparkSession, path: str, payloads: bool = True) -> DataFra
     """One row per record and per gap (``problem`` set) of all archives in a folder.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, for a revisit that of the page it
-    refers to. ``payload`` is null without ``payloads``. Each file is read whole by one task.
+    refers to. ``payload`` is null without ``payloads``. Each file is read whole by one task, so files from
+    elsewhere must stay below 2 GB, Spark's limit for one value.
     """
 
     def row(file: str, record: Record) -> tuple:
