@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -48,7 +49,7 @@ def test_labelers_add_written_out_values(spark):
 
 def test_every_written_address_is_a_candidate(spark):
     """Made-up addresses, each alone in its text."""
-    found = lambda text: [text[s.start : s.end] for s, _ in personal_data.candidate_spans(text, [])]
+    found = lambda text: [text[s.start : s.end] for s in personal_data.candidate_spans(text, [])]
     for address in ("jane at example [dot] com", "jane at example(dot)com", "jane AT example dot com", "jane at example.com", "jane[at]example.com", "jane (at) example (DOT) com"):
         assert found(f"Mail {address}") == [address]
     assert "415-555-0133" in found("Call me at 415-555-0133. Thanks")
@@ -62,8 +63,38 @@ def test_estimated_reliability_tells_a_careful_labeler_from_a_careless_one():
     truth = rng.random(4000) < 0.5
     votes = np.stack([np.where(rng.random(4000) < p, truth, ~truth) * 2 - 1 for p in (0.95, 0.9, 0.6)], axis=1)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    likely, chance = personal_data.estimate_labels(patterns, counts.astype(float))
-    assert np.allclose(chance[1, :, 2], (0.95, 0.9, 0.6), atol=0.06) and likely[(patterns == 1).all(axis=1)][0] > 0.95
+    likely, right = personal_data.estimate_labels(patterns, counts.astype(float), np.zeros(len(counts), dtype=bool))
+    assert np.allclose(right, (0.95, 0.9, 0.6), atol=0.06) and likely[(patterns == 1).all(axis=1)][0] > 0.95
+
+
+#: Sentences made up for the test; the value in brackets of the first is personal data, that of the second is not.
+PERSONAL = (
+    "Write to <{name} [at] {host}.org> today", "You reach me: <{name} at {host} dot com>", "Mail <{name}(at){host}.net> for a copy", "<{name} [at] {host} [dot] de>",
+    "Call <({a}) {b}-{c}> after six", "Her phone is <{a}-{b}-{c}>", "fax <{a}.{b}.{c}>, always on", "office: <1-800-{b}-{c}>",
+    "Paid by card <4111/1111/1111/1111> in May", "visa <5500.0000.0000.0004> expired",
+)
+OTHER = (
+    "They left me <at home. It> rained", "We met <at noon. Then> we left", "She lived <at sea. For> years", "He looked at {host}.com for news",
+    "A ratio of <1200-3400-5600> holds", "See pages <123-456-7890> there", "The score was <300-200-1000> then", "On <12-11-2019> it closed, in 2020-01-12 too",
+    "Order 12-345-678-90 came late", "serial 1234/5678/9012/3456 is void", "isbn 978-316-14841-0 sold out",
+)
+
+
+def test_learned_spans_are_right_on_labelled_sentences(spark):
+    rng, texts, wanted = random.Random(4), [], []
+    for number in range(1600):
+        personal = number % 3 == 0
+        pattern = rng.choice(PERSONAL if personal else OTHER)
+        fill = {"name": rng.choice(("jane", "bo.li", "k_m")) + str(number), "host": rng.choice(("example", "sample-mail", "post")), "a": rng.randint(201, 989), "b": rng.randint(201, 989), "c": rng.randint(1000, 9999)}
+        before, _, rest = pattern.format(**fill).partition("<")
+        value, _, after = rest.partition(">")
+        texts.append(before + value + after)
+        wanted.append({value} if personal else set())
+    texts += [f"mail person{i}@example.org or call +1 415 555 {1000 + i}" for i in range(200)]
+    rows = personal_data.find_personal_data(documents(spark, [*enumerate(texts)])).where("doc_id < 1600").collect()
+    found = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans} for r in rows}
+    right = sum(len(found[i] & w) for i, w in enumerate(wanted))
+    assert right / sum(map(len, found.values())) >= 0.95 and right / sum(map(len, wanted)) >= 0.9
 
 
 @settings(max_examples=100, deadline=None)
@@ -107,6 +138,25 @@ def test_pages_round_trip_with_revisits(spark, tmp_path):
         assert revisit or bytes(got[i].payload) == payload
 
 
+def test_archives_are_cut_by_size(spark, tmp_path):
+    """Random letters made up for the test, so that packing hardly shrinks them."""
+    rng = random.Random(3)
+    rows = [(i, "http://a.example", "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40_000 if i == 50 else 900))) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc_files.write_pages(pages.coalesce(1), f"{tmp_path}/w", file_bytes=10_000)
+    sizes = sorted(f.stat().st_size for f in tmp_path.glob("w/*.txt"))
+    assert len(sizes) > 5 and sizes[-2] < 12_000
+    got = {r.page_id: bytes(r.payload).decode() for r in warc_files.read_pages(spark, f"{tmp_path}/w").where("problem is null").collect()}
+    assert got == {i: html for i, _, html in rows}
+
+
+def test_empty_tables_give_empty_files(spark, tmp_path):
+    warc_files.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/w")
+    assert warc_files.read_pages(spark, f"{tmp_path}/w").count() == 0
+    token_files.write_token_files(documents(spark, odd_texts()).limit(0), f"{tmp_path}/t", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert token_files.read_token_files(spark, f"{tmp_path}/t").count() == 0
+
+
 def archive_record(text):
     block = text.encode()
     head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Block-Digest: sha1:{hashlib.sha1(block).hexdigest()}\r\nContent-Length: {len(block)}\r\n\r\n"
