@@ -468,7 +468,9 @@ def refund_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     purchase = F.when(~is_refund, F.struct("event_id", "amount", "event_ts"))
     # at the same time purchases come first, the greatest id last
     order = [F.col("event_ts"), is_refund, F.col("event_id").asc_nulls_first()]
-    before = Window.partitionBy("user_id", "product").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # refunds without a user or product have no purchase to find, so each stands alone
+    alone = F.when(~known, F.col("event_id"))
+    before = Window.partitionBy("user_id", "product", alone).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.withColumn("found", F.last(purchase, ignorenulls=True).over(before)).where(is_refund).select(
         "event_id", "user_id", "product", F.col("amount").alias("refund_amount"), F.col("event_ts").alias("refund_ts"),
         F.col("found.event_id").alias("purchase_event_id"), F.col("found.amount").alias("purchase_amount"), F.col("found.event_ts").alias("purchase_ts"),
