@@ -8,6 +8,9 @@ seeded MD5 bucket of the order id, so it never depends on partitioning.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -48,6 +51,7 @@ FIT_ROWS_PER_PARTITION = 100_000
 CV_FOLDS = 3
 CV_FOLD_SEED = 7
 GBT_TREES = 20
+SAVED_MODEL_SCHEMA = "rows bigint, digest bigint, saved_at timestamp, folder string"
 
 
 def return_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +82,17 @@ def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(split_orders(return_orders(spark, data_dir)), "test")
 
 
+def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per finished classifier for ``data_dir``: its folder, when it was saved and what it was trained on.
+
+    Fails with an AnalysisException when none was ever saved.
+    """
+    return spark.read.schema(SAVED_MODEL_SCHEMA).parquet(posixpath.join(output_path(spark, "return_model", "saved", data_dir), "*", "trained_on"))
+
+
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the classifier trained on the orders in ``data_dir``."""
-    return output_path(spark, "return_model", "model", data_dir)
+    """Folder of the classifier last trained on the orders in ``data_dir``."""
+    return _saved_models(spark, data_dir).orderBy(F.desc("saved_at"), "folder").first().folder
 
 
 def return_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,19 +187,25 @@ def _fingerprint(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"))
 
 
-def train_and_save(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fit the classifier on training orders and save it with a fingerprint of them, replacing any
-    earlier model."""
+def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
+    """Fit the classifier on training orders and save it with a fingerprint of them; also returns its folder.
+
+    It takes the place of any earlier model, but has a folder of its own: another job may be loading the earlier one. The
+    fingerprint is written last, so an unfinished model is never found.
+    """
     train = training_rows(spark, data_dir)
     model = fit_on(train)
-    model.write().overwrite().save(model_path(spark, data_dir))
-    write_table(_fingerprint(train), output_path(spark, "return_model", "trained_on", data_dir))
-    return model
+    version = posixpath.join(output_path(spark, "return_model", "saved", data_dir), uuid.uuid4().hex)
+    folder = posixpath.join(version, "model")
+    model.save(folder)
+    saved = _fingerprint(train).withColumns({"saved_at": F.current_timestamp(), "folder": F.lit(folder)})
+    saved.write.parquet(posixpath.join(version, "trained_on"))
+    return model, folder
 
 
 def return_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the return classifier; report one row per weight and the intercept."""
-    model = train_and_save(spark, data_dir)
+    model, _ = train_and_save(spark, data_dir)
     lr = model.stages[-1]
     names = feature_names(model, CATEGORICAL, NUMERIC)
     weights = [(n, float(w)) for n, w in zip(names, lr.coefficients.toArray())]
@@ -218,13 +236,13 @@ def return_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier; trained and saved first when there is none for these very orders."""
+    orders = _fingerprint(training_rows(spark, data_dir)).first()
+    same = F.col("rows").eqNullSafe(orders["rows"]) & F.col("digest").eqNullSafe(orders["digest"])
     try:
-        known = spark.read.parquet(output_path(spark, "return_model", "trained_on", data_dir)).first()
+        known = _saved_models(spark, data_dir).where(same).orderBy(F.desc("saved_at"), "folder").first()
     except AnalysisException:  # nothing saved yet
         known = None
-    if known != _fingerprint(training_rows(spark, data_dir)).first():
-        train_and_save(spark, data_dir)
-    return PipelineModel.load(model_path(spark, data_dir))
+    return PipelineModel.load(known.folder if known else train_and_save(spark, data_dir)[1])
 
 
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

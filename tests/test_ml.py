@@ -137,3 +137,16 @@ def test_changed_orders_are_not_scored_by_an_older_model(spark, scratch):
         orders.withColumn("returned", labels).write.mode("overwrite").parquet(os.path.join(data_dir, "return_orders.parquet"))
         slopes.append(returns.load_or_train(spark, data_dir).stages[-1].coefficients[-1])
     assert slopes[0] * slopes[1] < 0
+
+
+def test_a_model_can_be_loaded_while_another_is_saved(spark, scratch):
+    import tempfile
+
+    data_dir = tempfile.mkdtemp(dir=scratch)
+    returns.return_orders(spark, os.path.join(data_root(), "sf0.001")).write.parquet(os.path.join(data_dir, "return_orders.parquet"))
+    returns.train_and_save(spark, data_dir)
+    earlier = returns.model_path(spark, data_dir)
+    returns.train_and_save(spark, data_dir)
+    assert returns.model_path(spark, data_dir) != earlier
+    # A job that had found the earlier model before the second one was saved can still read all of it.
+    assert len(PipelineModel.load(earlier).stages) == len(returns.load_or_train(spark, data_dir).stages)
