@@ -150,3 +150,18 @@ def test_a_model_can_be_loaded_while_another_is_saved(spark, scratch):
     assert returns.model_path(spark, data_dir) != earlier
     # A job that had found the earlier model before the second one was saved can still read all of it.
     assert len(PipelineModel.load(earlier).stages) == len(returns.load_or_train(spark, data_dir).stages)
+
+
+def test_new_orders_are_scored_while_models_are_saved(spark, scratch):
+    import tempfile
+    from concurrent.futures import ThreadPoolExecutor
+
+    data_dir = tempfile.mkdtemp(dir=scratch)
+    for name in ("return_orders", "new_orders"):
+        spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{name}.parquet")).write.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    returns.train_and_save(spark, data_dir)
+    with ThreadPoolExecutor(3) as pool:
+        saving = [pool.submit(returns.train_and_save, spark, data_dir) for _ in range(4)]
+        scored = [returns.score_new_orders(spark, data_dir).count() for _ in range(3)]
+        assert all(job.result() for job in saving)
+    assert set(scored) == {returns.new_orders(spark, data_dir).count()}
