@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import salt_column
@@ -48,16 +48,20 @@ def frequent_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     return counts.join(F.broadcast(rows), F.col("_n") >= F.col("_rows") * share).select(key)
 
 
-def salted_join(large: DataFrame, other: DataFrame, key: str, buckets: int = 15, share: float = 0.001) -> DataFrame:
-    """Inner equi-join of two large tables in which a few values of ``key`` hold most rows of ``large``.
+def salted_join(
+    large: DataFrame, other: DataFrame, key: str, buckets: int = 15, share: float = 0.001, how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Equi-join of two large tables in which a few values of ``key`` hold most rows of ``large``.
 
     The rows of a frequent key are spread over ``buckets`` salts, and only that key's rows in
     ``other`` are repeated, once per salt. The result equals the plain join whatever the number of
-    buckets; null keys match nothing. The key appears once, first.
+    buckets; null keys match nothing. The key appears once, first. ``how`` may be any join that keeps no
+    unmatched rows of ``other``; ``condition`` is a further condition on a pair.
     """
     hot = F.broadcast(frequent_keys(large, key, share).withColumn("_hot", F.lit(True)))
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salt = F.when(F.col("_hot"), salt_column(large, buckets)).otherwise(0)
+    salt = F.when(F.col("_hot") | F.col(key).isNull(), salt_column(large, buckets)).otherwise(0)
     left = large.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
-    right = other.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    right = other.join(hot, key, "left").withColumn("_part", F.explode(salts)).drop("_hot").withColumnRenamed(key, "_key")
+    same = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_part"))
+    return left.join(right, same if condition is None else same & condition, how).drop("_salt", "_part", "_key")

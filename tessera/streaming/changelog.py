@@ -25,7 +25,9 @@ BATCH_COLUMN = "batch_id"
 ROWS_PER_FILE = 1_000_000
 
 
-class _ChangeLog:
+class ChangeLog:
+    """Rows that micro-batches add, each batch once."""
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
         self.spark = spark
         self.path = path
@@ -66,7 +68,7 @@ class _ChangeLog:
         return logged
 
 
-class LatestByKey(_ChangeLog):
+class LatestByKey(ChangeLog):
     """An upserted table: the newest logged row of each key (null keys form one key)."""
 
     def values(self) -> list[str]:
@@ -98,7 +100,7 @@ class LatestByKey(_ChangeLog):
         return self._latest(changes.join(renamed, cond, "left_semi"))
 
 
-class SummedByKey(_ChangeLog):
+class SummedByKey(ChangeLog):
     """An additive aggregate: the sum of every logged delta per key."""
 
     def read(self, measures: Sequence[str]) -> DataFrame:

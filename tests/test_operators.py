@@ -226,3 +226,13 @@ def test_salted_join_equals_the_plain_join(spark):
     for buckets in (1, 15):
         assert sorted(map(tuple, salted_join(large, other, "k", buckets, share=0.1).collect())) == plain
     assert [r.k for r in frequent_keys(large, "k", 0.1).collect()] == [1]
+
+
+def test_salted_left_join_keeps_rows_without_partner(spark):
+    from tessera.operators.joins import salted_join
+
+    large = spark.createDataFrame([(1, i) for i in range(20)] + [(2, 50), (3, 60), (None, 70), (None, 70)], "k int, v int")
+    other = spark.createDataFrame([(1, 10), (2, 5), (2, 7), (None, 1)], "k int, w int")
+    want = sorted([(1, i, 10 if i >= 10 else None) for i in range(20)] + [(2, 50, 5), (2, 50, 7), (3, 60, None), (None, 70, None), (None, 70, None)], key=str)
+    got = salted_join(large, other, "k", 4, share=0.1, how="left", condition=F.col("w") <= F.col("v")).collect()
+    assert sorted(map(tuple, got), key=str) == want
