@@ -41,6 +41,15 @@ def write_clustered(
     clustered.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 
+def write_ordered(df: DataFrame, path: str, *keys: str) -> None:
+    """Write Parquet to ``path`` (replacing it) in files that each hold one range of ``keys``.
+
+    Rows with equal first keys lie in neighbouring files, and a value that most rows have fills several of them, so no
+    task writes or later reads all its rows.
+    """
+    df.repartitionByRange(*keys).write.mode("overwrite").parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing it) and return the table read back.
 

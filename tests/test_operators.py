@@ -236,3 +236,21 @@ def test_salted_left_join_keeps_rows_without_partner(spark):
     want = sorted([(1, i, 10 if i >= 10 else None) for i in range(20)] + [(2, 50, 5), (2, 50, 7), (3, 60, None), (None, 70, None), (None, 70, None)], key=str)
     got = salted_join(large, other, "k", 4, share=0.1, how="left", condition=F.col("w") <= F.col("v")).collect()
     assert sorted(map(tuple, got), key=str) == want
+
+
+def test_write_ordered_spreads_a_frequent_value_over_files(spark, scratch):
+    import os
+
+    from tessera.operators.layout import write_ordered
+
+    df = spark.range(40_000).select(F.when(F.col("id") % 10 > 0, "hot").when(F.col("id") % 20 > 0, "").alias("k"), F.col("id"))
+    path = os.path.join(scratch, "ordered")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_ordered(df, path, "k", "id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    files = back.where("k = 'hot'").groupBy(F.input_file_name().alias("file")).agg(F.min("id").alias("low"), F.max("id").alias("high")).orderBy("low").collect()
+    assert len(files) > 3 and all(a.high < b.low for a, b in zip(files, files[1:]))
