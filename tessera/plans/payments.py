@@ -36,7 +36,8 @@ FROM revenue_payments p JOIN region_revenue b ON p.revenue_id = b.revenue_id
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed, paid and open amount per booking; payments that name no booking are also written, unchanged,
-    to a quarantine table. Payments are summed per booking before they meet the bookings."""
+    to a quarantine table. Payments are summed per booking before they meet the bookings; the search for unknown bookings
+    spreads the payments of a frequent one."""
     payments, bookings = revenue_payments(spark, data_dir), region_revenue(spark, data_dir)
     paid = payments.groupBy("revenue_id").agg(F.count(F.lit(1)).alias("payments"), exact_sum("amount").alias("paid"))
     booked = bookings.select("revenue_id", "region", F.col("revenue").alias("billed"), F.lit(True).alias("known"))
@@ -46,7 +47,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue_id", status.alias("status"), "region", "billed", F.coalesce("payments", F.lit(0)).alias("payments"),
         total.alias("paid"), F.round(F.col("billed") - total, 2).alias("open_amount"),
     )
-    unknown = payments.join(bookings.select("revenue_id"), "revenue_id", "left_anti").select(payments.columns)
+    unknown = salted_join(payments, bookings.select("revenue_id"), "revenue_id", buckets=SALT_BUCKETS, how="left_anti").select(payments.columns)
     write_table(unknown, output_path(spark, "payment_reconciliation", "unknown_payments", data_dir))
     return write_table(result, output_path(spark, "payment_reconciliation", "reconciliation", data_dir))
 

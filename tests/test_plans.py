@@ -105,3 +105,30 @@ def test_skewed_bookings_are_not_shuffled_for_the_catalogue_join(spark, data_dir
     # The only exchange is the one after the partial aggregate, above the join.
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Exchange hashpartitioning") < join_at
+
+
+def test_payments_of_one_unknown_booking_are_spread(spark, scratch):
+    import tempfile
+
+    from tessera.plans import payments
+    from tessera.session import output_path
+
+    data_dir = tempfile.mkdtemp(dir=scratch)
+    # Made-up payments: most name a booking that does not exist, one names none.
+    booking = F.when(F.col("id") == 0, None).when(F.col("id") < 100, F.col("id")).otherwise(7_000)
+    time = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    paid = spark.range(5_000).select(F.col("id").alias("payment_id"), booking.alias("revenue_id"), F.lit(1.5).alias("amount"), F.lit("card").alias("method"), time.alias("paid_at"))
+    booked = spark.range(1, 100).select(F.col("id").alias("revenue_id"), F.lit("r").alias("region"), F.lit("p").alias("product_id"), F.lit(2.0).alias("revenue"), time.alias("booked_at"))
+    paid.write.parquet(os.path.join(data_dir, "revenue_payments.parquet"))
+    booked.write.parquet(os.path.join(data_dir, "region_revenue.parquet"))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in plain.items():
+        spark.conf.set(key, value)
+    try:
+        payments.payment_reconciliation(spark, data_dir)
+    finally:
+        for key in plain:
+            spark.conf.unset(key)
+    unknown = spark.read.parquet(output_path(spark, "payment_reconciliation", "unknown_payments", data_dir))
+    assert sorted(r.payment_id for r in unknown.collect()) == [0, *range(100, 5_000)]
+    assert unknown.where("revenue_id = 7000").select(F.input_file_name()).distinct().count() > 2
