@@ -35,8 +35,8 @@ from tessera.session import checkpoint_root
 END_OF_TEXT = 2
 SEGMENT_TOKENS = 2_000_000
 SEGMENTS_PER_FILE = 8
-#: Bytes of text encoded at a time; the more, the more pieces repeat.
-ENCODE_BYTES = 12 << 20
+#: Bytes of text encoded at a time; encoding takes about twenty times as much memory.
+ENCODE_BYTES = 4 << 20
 _MAGIC = b"DACSEG01"
 _BLOCK = 64  # bytes of a bitmap per directory entry
 _NO_ID = np.iinfo(np.int64).min

@@ -240,3 +240,22 @@ def test_articles_in_layouts_written_by_hand():
     kept = html_text.trained_labeller().label(pages)
     texts = [" ".join(b.text for b, k in zip(page, keep, strict=True) if k) for page, keep in zip(pages, kept, strict=True)]
     assert texts == [f"Ponds {text}".strip() for text in articles.values()]
+
+
+def test_encoding_much_text_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from tessera.llm import textbytes as tb
+
+    encoder = token_files.PieceEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    texts = pa.array([" ".join(f"word{chr(97 + (i * j) % 26)}" for j in range(2_000)) for i in range(1_200)])
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in tb.slices(texts, token_files.ENCODE_BYTES):
+            encoder.encode(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
