@@ -57,29 +57,27 @@ def repurchase_cycles(events: DataFrame, hours: int = REPURCHASE_HOURS) -> DataF
 
     Between two purchases in a row lies a step; it can close a cycle if it holds a refund and is short enough. A
     purchase that closes a cycle opens none, so in a run of such steps the first, third, fifth and so on count.
-    Events of one user and product are ordered by time and event_id; nothing else has to fit in one task.
+    Events of one user and product are ordered by time and event_id, once for all windows; nothing else has to fit in
+    one task.
     """
     own = Window.partitionBy("user_id", "product").orderBy("event_ts", F.col("event_id").asc_nulls_first())
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
     bought = F.col("event_type") == "purchase"
+    event = F.struct("event_ts", "event_id")
+    # Only the first refund after a purchase matters, so a purchase is followed by that refund, if any, and the next purchase.
     steps = (
         events.where(F.col("event_type").isin("purchase", "refund") & F.col("user_id").isNotNull() & F.col("product").isNotNull())
-        .withColumn("step", F.count(F.when(bought, 1)).over(own.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user_id", "product", "step")
-        .agg(
-            F.max(F.when(bought, F.struct("event_ts", "event_id"))).alias("opened"),
-            F.min(F.when(~bought, F.struct("event_ts", "event_id"))).alias("refund"),
-        )
+        .withColumn("after", F.lag("event_type").over(own)).where(bought | (F.col("after") == "purchase"))
+        .withColumns({"refunded": F.lead("event_type").over(own) == "refund", "refund": F.lead(event).over(own), "closed": F.lead(event, 2).over(own)})
+        .where(bought)
     )
-    order = Window.partitionBy("user_id", "product").orderBy("step")
-    closing = F.lead("opened").over(order)
-    fits = F.col("refund").isNotNull() & (F.col("closed.event_ts") <= F.col("opened.event_ts") + F.expr(f"interval {hours} hours"))
+    in_time = F.col("closed.event_ts") <= F.col("event_ts") + F.expr(f"interval {hours} hours")
     runs = (
-        steps.where("step > 0").withColumn("closed", closing).withColumn("fits", F.coalesce(fits, F.lit(False)))
-        .withColumn("run", F.count(F.when(~F.col("fits"), 1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        steps.withColumn("fits", F.coalesce(F.col("refunded") & in_time, F.lit(False))).withColumn("step", F.row_number().over(own))
+        .withColumn("place", F.col("step") - F.coalesce(F.max(F.when(~F.col("fits"), F.col("step"))).over(so_far), F.lit(0)))
     )
-    place = F.count(F.when(F.col("fits"), 1)).over(Window.partitionBy("user_id", "product", "run").orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
-    return runs.withColumn("place", place).where("fits and place % 2 = 1").select(
-        "user_id", "product", F.col("opened.event_id").alias("purchase_event_id"), F.col("opened.event_ts").alias("purchase_ts"),
+    return runs.where("fits and place % 2 = 1").select(
+        "user_id", "product", F.col("event_id").alias("purchase_event_id"), F.col("event_ts").alias("purchase_ts"),
         F.col("refund.event_id").alias("refund_event_id"), F.col("refund.event_ts").alias("refund_ts"),
         F.col("closed.event_id").alias("repurchase_event_id"), F.col("closed.event_ts").alias("repurchase_ts"),
     )

@@ -61,3 +61,9 @@ def test_cycles_equal_reading_event_by_event(spark):
     found = purchases.repurchase_cycles(frame).collect()
     assert Counter((r.user_id, r.product, r.purchase_event_id, r.refund_event_id, r.repurchase_event_id) for r in found) == cycles(events)
     assert len(found) > 20
+
+
+def test_cycles_order_the_events_once(spark):
+    events = spark.range(9).selectExpr("string(id) event_id", "'u' user_id", "'purchase' event_type", "'p' product", "timestamp_ntz'2024-01-01' event_ts")
+    plan = purchases.repurchase_cycles(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") >= 3 and plan.count("Sort [") == 1
