@@ -64,6 +64,7 @@ def test_cycles_equal_reading_event_by_event(spark):
 
 
 def test_cycles_order_the_events_once(spark):
-    events = spark.range(9).selectExpr("string(id) event_id", "'u' user_id", "'purchase' event_type", "'p' product", "timestamp_ntz'2024-01-01' event_ts")
+    rows = [("e1", "u", "purchase", "p", dt.datetime(2024, 1, 1)), ("e2", "u", "refund", "p", dt.datetime(2024, 1, 2))]
+    events = spark.createDataFrame(rows, "event_id string, user_id string, event_type string, product string, event_ts timestamp_ntz")
     plan = purchases.repurchase_cycles(events)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") >= 3 and plan.count("Sort [") == 1
