@@ -28,13 +28,19 @@ def partition_profile(df: DataFrame, partitions: int, keys: str | Sequence[str])
 
 
 def write_clustered(
-    df: DataFrame, path: str, files: int, key: str, sort_within: Sequence[str] = ()
+    df: DataFrame, path: str, files: int, key: str, sort_within: Sequence[str] = (), group_by: Sequence[str] = ()
 ) -> None:
     """Write Parquet to ``path`` in at most ``files`` files with every value of ``key`` in one file.
 
     Hash partitioning on ``key`` puts equal keys (null included) into one task, and each task
     writes a single file (no per-file row cap). The folder is replaced on every run.
+
+    With ``group_by`` every task lays rows equal in ``key`` and these columns side by side before they are moved. They
+    then compress better, so the task that gets the most frequent key reads fewer bytes. Sorting by a hash does this
+    without comparing strings.
     """
+    if group_by:
+        df = df.sortWithinPartitions(F.xxhash64(key, *group_by))
     clustered = df.repartition(files, key)
     if sort_within:
         clustered = clustered.sortWithinPartitions(*sort_within)

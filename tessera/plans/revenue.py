@@ -44,11 +44,12 @@ def write_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bookings as Parquet in at most five files, each region whole in one file, and
     return the folder read back (every row unchanged).
 
-    No sort is added: the task writing the dominant region already holds most of the table,
-    and sorting it there would only add a spill-heavy external sort.
+    Bookings of one product are laid side by side where they are read, which makes them smaller to move. Nothing is
+    sorted where they are written: the task writing the dominant region holds most of the table, and sorting it there
+    would only add a spill-heavy external sort.
     """
     path = output_path(spark, "write_revenue_by_region", "revenue_by_region", data_dir)
-    write_clustered(region_revenue(spark, data_dir), path, OUTPUT_FILES, "region")
+    write_clustered(region_revenue(spark, data_dir), path, OUTPUT_FILES, "region", group_by=["product_id"])
     return spark.read.parquet(path)
 
 

@@ -174,6 +174,23 @@ def test_write_clustered_keeps_keys_whole(spark, scratch):
     assert back.count() == 2001
 
 
+def test_write_clustered_moves_equal_rows_side_by_side(spark, scratch):
+    import glob
+    import itertools
+    import os
+
+    import pyarrow.parquet as pq
+
+    product = F.when(F.col("id") % 5 > 0, F.concat(F.lit("p"), F.col("id") % 5))
+    df = spark.range(0, 2000, 1, 1).select((F.col("id") % 7).cast("string").alias("k"), product.alias("p"), "id")
+    path = os.path.join(scratch, "grouped")
+    write_clustered(df, path, 3, "k", group_by=["p"])
+    rows = [[(r["k"], r["p"]) for r in pq.read_table(f).to_pylist()] for f in glob.glob(os.path.join(path, "*.parquet"))]
+    assert sum(len(list(itertools.groupby(file))) for file in rows) == 7 * 5
+    back = spark.read.parquet(path)
+    assert back.count() == 2000 and back.exceptAll(df).isEmpty()
+
+
 def test_deduplicate_with_and_without_order(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), (None, 2), (None, 5), ("b", 4)], "k string, v int")
     assert deduplicate(df, "k").count() == 3
